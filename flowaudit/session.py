@@ -16,12 +16,14 @@ DEFAULT_CONF: dict[str, str] = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "flowaudit",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create or reuse a session with the job settings; for local runs and tests."""
     builder = SparkSession.builder.master(master).appName(app)
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     if checkpoint_dir is not None:
         ensure_checkpoint_dir(spark, checkpoint_dir)
@@ -44,3 +46,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The configured checkpoint folder, or None when the session has none."""
     sc = spark.sparkContext
     return sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder for iterative jobs.
+
+    Uses the session's setting (``spark.checkpoint.dir`` or one set on the context). Only a
+    local-mode session without one gets a fresh temporary folder; a cluster session without a
+    shared folder is refused, since executors could not read a machine-local one.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        return ensure_checkpoint_dir(spark, current)
+    master = spark.sparkContext.master or ""
+    if master.startswith("local"):
+        import tempfile
+
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="flowaudit-ckpt-"))
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")

@@ -56,7 +56,11 @@ def _norm(v, places: int):
             return "nan"
         if math.isinf(v):
             return v
-        return round(v, places)
+        if v == 0:
+            return 0.0
+        # Compare to ``places`` decimals or 10 significant digits, whichever is coarser.
+        digits = min(places, 9 - int(math.floor(math.log10(abs(v)))))
+        return round(v, digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     return v
