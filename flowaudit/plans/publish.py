@@ -108,7 +108,9 @@ class RunWriter:
         self.notes.append({"id": note_id, "text": text})
 
     def manifest(self) -> dict:
-        strip = lambda d: {k: v for k, v in d.items() if k != "name"}
+        def strip(d: dict) -> dict:
+            return {k: v for k, v in d.items() if k != "name"}
+
         return {
             "schema_version": SCHEMA_VERSION,
             "notebook_id": self.notebook_id,
