@@ -76,3 +76,24 @@ def assert_matches_sql(df, root: str, sql: str, places: int = 6) -> None:
     exp = sorted((tuple(_norm(v, places) for v in r) for r in duck(root).execute(sql).fetchall()), key=repr)
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
     assert got == exp, next((g, e) for g, e in zip(got, exp) if g != e)
+
+
+def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    return a == b
+
+
+def assert_close_to_sql(df, root: str, sql: str, key: int, rel: float = 1e-9, abs_tol: float = 1e-9) -> None:
+    """Rows matched on their first ``key`` columns; doubles equal within the tolerances."""
+    got = {tuple(r[:key]): tuple(r) for r in df.collect()}
+    exp = {tuple(r[:key]): tuple(r) for r in duck(root).execute(sql).fetchall()}
+    assert set(got) == set(exp), (sorted(set(got) ^ set(exp), key=repr)[:5])
+    for k, g in got.items():
+        e = exp[k]
+        assert len(g) == len(e), (g, e)
+        assert all(_close(a, b, rel, abs_tol) for a, b in zip(g, e)), (g, e)
