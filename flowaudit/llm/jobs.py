@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowaudit.llm import mixing, quality, sharding
+from flowaudit.llm import bpe, mixing, packing, quality, sharding, site_lines, token_totals, toxicity, vector_links
 from flowaudit.llm.storage import stored
 from flowaudit.llm.tables import table
+from flowaudit.session import require_checkpoint_dir
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -39,3 +42,46 @@ def uniform_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shuffle_into_shards(docs, 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, root: str, limit: float = 0.3) -> DataFrame:
+    """Toxicity score of every document; a quarter of the documents lends the model no labels."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    machine = toxicity.train(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), machine).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= limit).cast("int"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of near-duplicate embeddings within each label."""
+    return vector_links.linked_vectors(table(spark, root, "embeddings"))
+
+
+def site_line_cleaning(spark: SparkSession, root: str) -> DataFrame:
+    """The text of every web page without the lines its host repeats over its pages."""
+    pages = table(spark, root, "pages").select(
+        "page_id", site_lines.host(F.col("url")).alias("site"), site_lines.html_text(F.col("html")).alias("text"))
+    return site_lines.clean_lines(pages)
+
+
+def corpus_token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens per source and language of the corpus, after documents labelled toxic left it.
+
+    The first batch inserts all documents, the second deletes those with the label.
+    """
+    store = f"{require_checkpoint_dir(spark).rstrip('/')}/token-totals-{uuid.uuid4().hex}"
+    docs = table(spark, root, "documents").select("doc_id", "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"), "text")
+    token_totals.commit(store, 0, docs.withColumn("tokens", token_totals.token_count(F.col("text"), bpe.rank_file())))
+    toxic = table(spark, root, "labels").where("toxic = 1").select(
+        "doc_id", F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("lang"),
+        F.lit("byte_bpe_50k").alias("tokenizer"), F.lit(None).cast("long").alias("tokens"))
+    token_totals.commit(store, 1, toxic)
+    return token_totals.totals(spark, store)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    pieces = packing.packed(table(spark, root, "documents").select("doc_id", "text"), bpe.rank_file())
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

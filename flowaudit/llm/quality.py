@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowaudit.llm import text_arrays as ta
 from flowaudit.llm.storage import stored
@@ -34,7 +35,7 @@ SKETCH_SIZE = 400
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
 
 
-@F.arrow_udf(f"struct<{','.join(f'{c}:bigint' for c in COUNTS)}>")
+@F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
 def text_counts(texts: pa.Array) -> pa.Array:
     """Counts of every whole text; a null text has none of anything."""
     text = ta.text_bytes(texts)

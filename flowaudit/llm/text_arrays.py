@@ -161,3 +161,8 @@ def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def within_text(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Hashes made different between texts, so that equal values mean a repeat inside one text."""
     return hashes ^ mix(np.repeat(np.arange(1, len(first), dtype=np.uint64), np.diff(first)))
+
+
+def terms(text: TextBytes) -> Runs:
+    """Runs of letters and digits, A-Z as a-z. Every character beyond ASCII counts as a letter."""
+    return _runs(text, bytes(b for b in range(128) if not chr(b).isalnum()), True)
