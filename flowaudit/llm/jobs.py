@@ -7,7 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowaudit.llm import bpe, mixing, packing, quality, sharding, site_lines, token_totals, toxicity, vector_links
+from flowaudit.llm import (
+    bpe, language_model, mixing, packing, quality, sharding, similarity_join, site_lines, token_totals, toxicity,
+    vector_links,
+)
 from flowaudit.llm.storage import stored
 from flowaudit.llm.tables import table
 from flowaudit.session import require_checkpoint_dir
@@ -85,3 +88,17 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.packed(table(spark, root, "documents").select("doc_id", "text"), bpe.rank_file())
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-equal documents that every document belongs to."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return similarity_join.similarity_classes(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is kept from the model."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scored = language_model.score_texts(docs, docs.where(~held_out), bpe.rank_file())
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

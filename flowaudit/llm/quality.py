@@ -38,6 +38,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 @F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
 def text_counts(texts: pa.Array) -> pa.Array:
     """Counts of every whole text; a null text has none of anything."""
+    return ta.in_slices(_text_counts, texts)
+
+
+def _text_counts(texts: pa.Array) -> pa.Array:
     text = ta.text_bytes(texts)
     words, lines = ta.words(text), ta.lines(text)
     codes = np.arange(256)

@@ -7,6 +7,7 @@ bytes other than ``\\n``. Both end at the end of their text. Null texts count as
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 BLANKS = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 19
+_SLICE = 1 << 22
 
 
 class TextBytes(NamedTuple):
@@ -53,6 +55,20 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> TextBytes:
     return TextBytes(np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0])
 
 
+def in_slices(compute: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Apply ``compute`` to runs of rows with a few megabytes of text each, which bounds its memory."""
+    if not len(columns[0]):
+        return compute(*columns)
+    ends = np.cumsum(sum(np.diff(text_bytes(c).bounds) for c in columns))
+    out, at = [], 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + _SLICE, side="right")))
+        out.append(compute(*[c.slice(at, to - at) for c in columns]))
+        at = to
+    return pa.concat_arrays(out)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finalizer of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

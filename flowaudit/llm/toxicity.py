@@ -41,6 +41,10 @@ class Machine(NamedTuple):
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def distinct_terms(texts: pa.Array) -> pa.Array:
+    return ta.in_slices(_distinct_terms, texts)
+
+
+def _distinct_terms(texts: pa.Array) -> pa.Array:
     found = ta.terms(ta.text_bytes(texts))
     sets = [np.unique(found.hashes[a:b]) for a, b in zip(found.first[:-1], found.first[1:])]
     ends = np.cumsum([0, *map(len, sets)])
@@ -127,8 +131,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Machine:
 def score(text: Column, machine: Machine) -> Column:
     """Probability that a text is toxic; empty and null texts get the score of no known term."""
 
-    @F.arrow_udf("double")
-    def scored(texts: pa.Array) -> pa.Array:
+    def scores(texts: pa.Array) -> pa.Array:
         found = ta.terms(ta.text_bytes(texts))
         if not len(machine.terms):
             return pa.array(np.full(len(texts), _sigmoid(np.array(machine.bias))))
@@ -139,4 +142,8 @@ def score(text: Column, machine: Machine) -> Column:
         logits, _ = _logits(pairs // len(machine.terms), pairs % len(machine.terms), len(texts), machine)
         return pa.array(_sigmoid(logits))
 
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return ta.in_slices(scores, texts)
+
     return scored(text)
