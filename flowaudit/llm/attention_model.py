@@ -18,8 +18,8 @@ CONTEXT = 32
 STRIDE = 24
 WIDTH = 32
 STATES = 64
-BATCH = 256
-STEPS = 700
+BATCH = 128
+STEPS = 900
 # Windows scored at once: few enough for all steps to stay in the CPU's cache.
 SCORED = 64
 
@@ -157,7 +157,7 @@ def train(inputs: np.ndarray, targets: np.ndarray, size: int, steps: int = STEPS
     curve = {k: np.zeros_like(v) for k, v in w.items()}
     for step, rows in zip(range(1, steps + 1 if len(inputs) else 1), batches(len(inputs), np.random.default_rng(3))):
         _, grads = gradients(w, inputs[rows], targets[rows])
-        rate = np.float32(0.02 * (1 - step / (steps + 1)) * (1 - 0.98 ** step) ** 0.5 / (1 - 0.9 ** step))
+        rate = np.float32(0.05 * (1 - step / (steps + 1)) * (1 - 0.98 ** step) ** 0.5 / (1 - 0.9 ** step))
         for k, g in grads.items():
             slope[k] += np.float32(0.1) * (g - slope[k])
             curve[k] += np.float32(0.02) * (g * g - curve[k])

@@ -34,3 +34,21 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 def encode(text: str | None, ranks: bytes) -> np.ndarray:
     """The ids of a text; the special token's name stands for that token. A null text has no ids."""
     return _encoding(ranks).encode_to_numpy(text or "", allowed_special="all")
+
+
+@lru_cache(maxsize=2)
+def _after_space(ranks: bytes) -> np.ndarray:
+    """Per id, whether its bytes begin with a space."""
+    pairs = [(int(b), base64.b64decode(a)[:1] == b" ") for a, b in map(bytes.split, ranks.splitlines())]
+    return np.array([starts for _, starts in sorted(pairs)] + [False])
+
+
+def encode_words(words: list[str], ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of words without spaces, each as if a space stood before it, and where each word's ids begin.
+
+    All words are encoded as one text; exactly the ids that begin with a space begin a word.
+    """
+    if not words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ids = _encoding(ranks).encode_to_numpy(" " + " ".join(words), disallowed_special=()).astype(np.int64)
+    return ids, np.flatnonzero(_after_space(ranks)[ids])

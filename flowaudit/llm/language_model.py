@@ -47,25 +47,10 @@ class Model(NamedTuple):
     weights: am.Weights
 
 
-_WORDS: dict[bytes, list[int]] = {}
-
-
-def spell(word: bytes, ranks: bytes) -> list[int]:
-    """Subword units of a word: twice the id, and one more at the word's last."""
-    if (units := _WORDS.get(word)) is None:
-        ids = bpe.encode(" " + word.decode(errors="replace"), ranks).tolist()
-        units = [2 * i for i in ids]
-        units[-1] += 1
-        if len(word) < 40:
-            if len(_WORDS) > 300_000:
-                _WORDS.clear()
-            _WORDS[word] = units
-    return units
-
-
 class Tokens(NamedTuple):
-    """Tokens (words in lower case, then one end per text) with their units.
+    """Tokens (words in lower case, then one end per text) with their subword units.
 
+    A unit is twice a subword's id, and one more at the last of its word.
     Token i has ``units[first_unit[i]:first_unit[i + 1]]``; text i has tokens from ``first[i]``.
     """
 
@@ -85,12 +70,14 @@ def tokens_of(texts: pa.Array, ranks: bytes) -> Tokens:
     words = ta.words(text, lower=True)
     _, at, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
     data = text.data.tobytes()
-    spelled = [spell(data[a:b].lower(), ranks) for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
-    spelled.append([2 * bpe.IDS])
+    ids, begin = bpe.encode_words([data[a:b].lower().decode(errors="replace") for a, b in
+                                   zip(words.start[at].tolist(), words.end[at].tolist())], ranks)
+    sizes = np.append(np.diff(begin, append=len(ids)), 1)
+    flat = np.append(2 * ids, 2 * bpe.IDS)  # the end is a unit of its own
+    begin = np.append(begin, len(ids))
+    flat[(begin + sizes - 1)[:-1]] += 1
     hashes, first = _with_ends(words.hashes, words.first)
-    kind = np.insert(kind, words.first[1:], len(spelled) - 1)
-    sizes = np.array([len(u) for u in spelled])
-    begin, flat = np.cumsum(sizes) - sizes, np.array([x for u in spelled for x in u], np.int64)
+    kind = np.insert(kind, words.first[1:], len(sizes) - 1)
     first_unit = np.concatenate([[0], np.cumsum(sizes[kind])])
     place = np.arange(first_unit[-1]) - np.repeat(first_unit[:-1] - begin[kind], sizes[kind])
     return Tokens(hashes, first, flat[place], first_unit)

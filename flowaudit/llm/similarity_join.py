@@ -139,7 +139,7 @@ def _sifted(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The member pairs (a, b) whose texts are similar."""
-    texts = rows.select("row", "text")
+    texts = rows.select("row", "doc.text")
     both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
     return stored(both.where(similar(F.col("text_a"), F.col("text_b"), size, percent)).select("a", "b"), "join-links")
 
@@ -175,17 +175,31 @@ def _candidates(shared: DataFrame, members: DataFrame, groups: DataFrame, classe
 
 
 def similarity_classes(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
-    """(row, doc_id, n_shingles, component_id, first) for every row of (doc_id, text).
+    """(doc_id, n_shingles, component_id) for every row of ``docs``, which has doc_id and text.
 
     Texts are linked when 100 * shared shingles >= percent * shingles in either. ``component_id`` is the
-    smallest doc_id that links reach, and ``first`` marks one row per class. Null texts and texts without
-    words have no shingles and stand alone. Rows of equal id are rows of their own; null ids are
-    allowed. An empty table stays empty.
+    smallest doc_id that links reach. Null texts and texts without words have no shingles and stand
+    alone. Rows of equal id are rows of their own; null ids are allowed. An empty table stays empty.
     """
+    return _classes(_signed(docs, size, percent), size, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def one_per_class(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
+    """One document of each similarity class, the one with the smallest doc_id, with its own columns."""
+    rows = _signed(docs, size, percent)
+    return rows.join(_classes(rows, size, percent).where("first").select("row"), "row", "left_semi").select("doc.*")
+
+
+def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The stored documents, numbered, with their signatures."""
     levels = frequency_levels(docs, size)
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"),
                               signatures(F.col("text"), levels, size, percent).alias("s"))
-                  .select("row", "doc_id", "text", "s.*"), "join-rows")
+                  .select("row", "doc", "s.*"), "join-rows")
+
+
+def _classes(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """(row, doc_id, n_shingles, component_id, first) of signed rows; ``first`` marks one row per class."""
     nodes = stored(rows.where("n > 0").groupBy("n", "h1", "h2").agg(F.min(F.struct("row", "prefix")).alias("x"))
                    .select("n", "h1", "h2", F.col("x.row").alias("id"), "x.prefix",
                            F.xxhash64("x.prefix").alias("p1"), F.xxhash64(F.lit(1), "x.prefix").alias("p2")), "join-nodes")
@@ -212,7 +226,7 @@ def similarity_classes(docs: DataFrame, size: int = SIZE, percent: int = PERCENT
 
     node_class = stored(nodes.select("n", "h1", "h2", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
                         .select("n", "h1", "h2", F.coalesce("component", "id").alias("class")), "join-classes")
-    placed = stored(rows.select("row", "doc_id", "n", "h1", "h2").join(node_class, ["n", "h1", "h2"], "left")
+    placed = stored(rows.select("row", "doc.doc_id", "n", "h1", "h2").join(node_class, ["n", "h1", "h2"], "left")
                     .select("row", "doc_id", "n", F.coalesce("class", "row").alias("class")), "join-result")
     smallest = placed.groupBy("class").agg(F.min("doc_id").alias("component_id"),
                                            F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("kept"))
