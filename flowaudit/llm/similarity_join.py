@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from flowaudit.llm import text_arrays as ta
 from flowaudit.llm.components import components
 from flowaudit.llm.storage import stored
+from flowaudit.llm.tables import likely_among
 
 SIZE = 3
 PERCENT = 90
@@ -125,8 +126,11 @@ def _sifted(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
     Up to the smaller of the two prefix ends, both sets are fully known.
     """
+    pairs = stored(pairs, "join-pairs")
+
     def side(name: str) -> DataFrame:
-        return groups.select(F.col("gid").alias(name), F.col("n").alias(f"n_{name}"), F.col("prefix").alias(f"p_{name}"))
+        wanted = likely_among(groups, "gid", pairs.select(name))
+        return wanted.select(F.col("gid").alias(name), F.col("n").alias(f"n_{name}"), F.col("prefix").alias(f"p_{name}"))
 
     known = pairs.join(side("a"), "a").join(side("b"), "b")
     end = F.least(F.element_at("p_a", -1), F.element_at("p_b", -1))
@@ -138,9 +142,10 @@ def _sifted(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """The member pairs (a, b) whose texts are similar."""
+    """The member pairs (a, b) whose texts are similar; ``pairs`` is a stored table."""
     texts = rows.select("row", "doc.text")
-    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
+    both = (pairs.join(likely_among(texts, "row", pairs.select("a")).toDF("a", "text_a"), "a")
+            .join(likely_among(texts, "row", pairs.select("b")).toDF("b", "text_b"), "b"))
     return stored(both.where(similar(F.col("text_a"), F.col("text_b"), size, percent)).select("a", "b"), "join-links")
 
 
