@@ -153,6 +153,22 @@ def _close_in_size(a: Column, b: Column, percent: int) -> Column:
     return (F.least(a, b) * 100) >= (F.greatest(a, b) * percent)
 
 
+def _sharing(pairs: DataFrame, percent: int, most: int | None = None) -> DataFrame:
+    """Group pairs (a, b) whose prefixes share enough shingles, from one row (a, b, n_a, n_b) per shared one.
+
+    The prefix that ends first is known in the other set too, and it can lack only as many shingles there
+    as its set may have outside the overlap. ``most`` caps what is asked for.
+    """
+    overlap = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+
+    def needed(n: Column) -> Column:
+        return n - F.ceil(percent * n / 100) + 1 - (n - overlap)
+
+    need = F.greatest(F.lit(1), F.least(needed(F.col("n_a")), needed(F.col("n_b"))))
+    counted = pairs.groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("both"))
+    return counted.where(F.col("both") >= (need if most is None else F.least(need, F.lit(most)))).select("a", "b")
+
+
 def _candidates(shared: DataFrame, members: DataFrame, groups: DataFrame, classes: DataFrame,
                 percent: int) -> DataFrame:
     """All member pairs that lie in different classes and may be similar."""
@@ -171,7 +187,10 @@ def _candidates(shared: DataFrame, members: DataFrame, groups: DataFrame, classe
                      & (F.col("b.inside") | (F.col("a.gid") < F.col("b.gid")))
                      & ~((F.col("a.low") == F.col("a.high")) & (F.col("b.low") == F.col("b.high"))
                          & (F.col("a.low") == F.col("b.low"))))
-    pairs = _sifted(between.select(F.col("a.gid").alias("a"), F.col("b.gid").alias("b")).distinct(), groups, percent)
+    x, y = F.struct("a.gid", "a.n"), F.struct("b.gid", "b.n")
+    once = between.select(F.least(x, y).alias("x"), F.greatest(x, y).alias("y")).select(
+        F.col("x.gid").alias("a"), F.col("y.gid").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
+    pairs = _sifted(_sharing(once, percent), groups, percent)
     inner = spans.where("low < high").select(F.col("gid").alias("a"), F.col("gid").alias("b"))
     ends = placed.select("gid", "id", "component")
     return (pairs.union(inner).join(ends.toDF("a", "id_a", "class_a"), "a").join(ends.toDF("b", "id_b", "class_b"), "b")
@@ -218,9 +237,10 @@ def _classes(rows: DataFrame, size: int, percent: int) -> DataFrame:
 
     band = F.floor(F.log("n") / -np.log(percent / 100)) if percent < 100 else F.col("n")
     banded = shared.withColumn("band", band)
-    pivots = banded.groupBy("token", "band").agg(F.min("gid").alias("a"))
-    star = _sifted(banded.join(pivots, ["token", "band"]).where("a != gid")
-                   .select("a", F.col("gid").alias("b")).distinct(), groups, percent)
+    pivots = banded.groupBy("token", "band").agg(F.min(F.struct("gid", "n")).alias("pivot"))
+    star = banded.join(pivots, ["token", "band"]).where("pivot.gid != gid").select(
+        F.col("pivot.gid").alias("a"), F.col("gid").alias("b"), F.col("pivot.n").alias("n_a"), F.col("n").alias("n_b"))
+    star = _sifted(_sharing(star, percent, most=2), groups, percent)
     tried = stored(star.join(members.withColumnRenamed("gid", "b"), "b").select("a", F.col("id").alias("b"))
                    .union(members.where("id != gid").select(F.col("gid").alias("a"), F.col("id").alias("b"))), "join-tried")
     links = _verified(tried, rows, size, percent)
