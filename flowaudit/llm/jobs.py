@@ -65,7 +65,7 @@ def site_line_cleaning(spark: SparkSession, root: str) -> DataFrame:
     """The text of every web page without the lines its host repeats over its pages."""
     pages = table(spark, root, "pages").select(
         "page_id", site_lines.host(F.col("url")).alias("site"), site_lines.html_text(F.col("html")).alias("text"))
-    return site_lines.clean_lines(pages)
+    return site_lines.clean_lines(stored(pages, "page-texts"))
 
 
 def corpus_token_totals(spark: SparkSession, root: str) -> DataFrame:

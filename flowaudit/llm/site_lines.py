@@ -28,13 +28,13 @@ def host(url: Column) -> Column:
 def html_text(html: Column) -> Column:
     """The visible text of a page, one line per block element."""
     bare = F.regexp_replace(html, r"(?is)<(script|style|template)\b.*?</\1\s*>|<!--.*?-->", " ")
-    flowing = F.regexp_replace(bare, r"\s+", " ")
+    flowing = F.regexp_replace(bare, r"[\t-\r]+", " ")
     block = (r"(?i)</?(?:address|article|aside|blockquote|body|br|div|dd|dl|dt|footer|form|h[1-6]|head|header|hr|html"
              r"|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
     text = F.regexp_replace(F.regexp_replace(flowing, block, "\n"), r"<[^>]*>", "")
     for name, sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
         text = F.replace(text, F.lit(name), F.lit(sign))
-    return F.trim(F.regexp_replace(text, r" *\n[ \n]*", "\n"), F.lit(" \n"))
+    return F.trim(F.regexp_replace(text, r"\n[ \n]+", "\n"), F.lit(" \n"))
 
 
 def _key(line: Column) -> Column:
