@@ -50,16 +50,17 @@ def knee_eps(kdist: DataFrame, keys: list[str], value: str = "kdist") -> DataFra
     return summary.select(*keys, "points", eps.alias("eps"), rule.alias("rule"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str], max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, node, comp) with comp = the smallest node id of the node's component.
 
     ``edges`` has (keys, src, dst) and should hold both directions; ``nodes`` has (keys, node).
+    Rounds go on until one changes no label.
     """
     spark = edges.sparkSession
     require_checkpoint_dir(spark)
     e = edges.select(*keys, "src", "dst").distinct().checkpoint()
     lab = nodes.select(*keys, "node", F.col("node").alias("comp")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nb = (e.join(lab.select(*keys, F.col("node").alias("dst"), F.col("comp").alias("c")), on=[*keys, "dst"])
                .groupBy(*keys, F.col("src").alias("node")).agg(F.min("c").alias("c")))
         step = (lab.join(nb, on=[*keys, "node"], how="left")
@@ -74,8 +75,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str], ma
         changed = jump.where(F.col("comp") != F.col("old")).limit(1).count()
         lab = jump.drop("old")
         if changed == 0:
-            break
-    return lab
+            return lab
 
 
 def dbscan(points: DataFrame, pairs: DataFrame, keys: list[str], min_samples_col: str = "min_samples") -> DataFrame:
