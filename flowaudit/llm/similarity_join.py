@@ -219,18 +219,18 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     levels = frequency_levels(docs, size)
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"),
                               signatures(F.col("text"), levels, size, percent).alias("s"))
-                  .select("row", "doc", "s.*"), "join-rows")
+                  .select("row", "doc", "s.*", F.xxhash64("s.prefix").alias("p1"),
+                          F.xxhash64(F.lit(1), "s.prefix").alias("p2")), "join-rows")
 
 
 def _classes(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """(row, doc_id, n_shingles, component_id, first) of signed rows; ``first`` marks one row per class."""
-    nodes = stored(rows.where("n > 0").groupBy("n", "h1", "h2").agg(F.min(F.struct("row", "prefix")).alias("x"))
-                   .select("n", "h1", "h2", F.col("x.row").alias("id"), "x.prefix",
-                           F.xxhash64("x.prefix").alias("p1"), F.xxhash64(F.lit(1), "x.prefix").alias("p2")), "join-nodes")
-    groups = stored(nodes.groupBy("n", "p1", "p2").agg(F.min(F.struct("id", "prefix")).alias("x"))
-                    .select("n", "p1", "p2", F.col("x.id").alias("gid"), "x.prefix"), "join-groups")
-    members = stored(nodes.select("id", "n", "p1", "p2").join(groups.drop("prefix"), ["n", "p1", "p2"])
-                     .select("id", "gid"), "join-members")
+    # Prefixes are long, so nodes and groups are found by the hashes and only a group's own prefix is fetched.
+    nodes = stored(rows.where("n > 0").groupBy("n", "h1", "h2", "p1", "p2").agg(F.min("row").alias("id")), "join-nodes")
+    heads = stored(nodes.groupBy("n", "p1", "p2").agg(F.min("id").alias("gid")), "join-heads")
+    members = stored(nodes.select("id", "n", "p1", "p2").join(heads, ["n", "p1", "p2"]).select("id", "gid"), "join-members")
+    prefixes = likely_among(rows.select(F.col("row").alias("gid"), "prefix"), "gid", heads.select("gid"))
+    groups = stored(heads.select("gid", "n").join(prefixes, "gid"), "join-groups")
     tokens = groups.select("gid", "n", F.explode("prefix").alias("token"))
     several = tokens.groupBy("token").agg(F.min("gid").alias("low"), F.max("gid").alias("high")).where("low < high")
     shared = stored(tokens.join(several.select("token"), "token"), "join-shared")
