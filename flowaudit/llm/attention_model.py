@@ -88,15 +88,47 @@ def _read(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     return attention, inner, _softmax(logits)
 
 
+def _may_overflow(w: Weights) -> bool:
+    """Whether any attention or state score could pass the clip of ``_softmax``."""
+    attention = np.linalg.norm(w["query"], axis=1).max() * np.linalg.norm(w["key"], axis=1).max() * WIDTH ** -0.5
+    states = np.abs(w["mix"]).sum(0).max()  # tanh keeps inner values within 1
+    return max(attention + w["back"].max(), states + w["bias"].max(), states) > 80
+
+
 def log_probabilities(w: Weights, emitted: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log probability of every target; 0 for blanks. ``emitted`` is ``emissions(w)``."""
-    blank = emitted.shape[0] - 1
+    """Natural log probability of every target; 0 for blanks. ``emitted`` is ``emissions(w)``.
+
+    The same sums as in ``_read``, with tables of the same unit read at once, the clip left out where
+    the weights make it needless, and shares divided last.
+    """
+    blank, tiny = emitted.shape[0] - 1, np.float32(1e-30)
+    read = np.hstack([w["key"] * np.float32(WIDTH ** -0.5), w["value"]])
+    asked = np.hstack([w["query"], w["last"]])
+    back, limit = w["back"][np.maximum(_BACK, 0)] + _FUTURE, np.float32(80) if _may_overflow(w) else None
+    ones = np.ones(max(CONTEXT, STATES), np.float32)
     out = np.empty(targets.shape, np.float32)
+
+    def raised(x: np.ndarray) -> None:
+        if limit is not None:
+            np.minimum(x, limit, out=x)
+        np.exp(x, out=x)
+
     for a in range(0, len(inputs), SCORED):
-        states = _read(w, inputs[a:a + SCORED])[2]
-        seen = np.take(emitted, targets[a:a + SCORED], 0)
-        out[a:a + SCORED] = np.einsum("bsk,bsk->bs", states, seen)
-    return np.where(targets == blank, np.float32(0), np.log(out + np.float32(1e-30)))
+        before = np.take(read, inputs[a:a + SCORED], 0)
+        here = np.take(asked, inputs[a:a + SCORED, -STRIDE:], 0)
+        attention = here[..., :WIDTH] @ before[..., :WIDTH].transpose(0, 2, 1)
+        attention += back
+        raised(attention)
+        inner = attention @ before[..., WIDTH:]
+        inner /= (attention.reshape(-1, CONTEXT) @ ones[:CONTEXT] + tiny).reshape(-1, STRIDE, 1)
+        inner += here[..., WIDTH:]
+        np.tanh(inner, out=inner)
+        states = inner.reshape(-1, WIDTH) @ w["mix"]
+        states += w["bias"]
+        raised(states)
+        seen = np.take(emitted, targets[a:a + SCORED].ravel(), 0)
+        out[a:a + SCORED] = (np.einsum("sk,sk->s", states, seen) / (states @ ones[:STATES] + tiny)).reshape(-1, STRIDE)
+    return np.where(targets == blank, np.float32(0), np.log(out + tiny))
 
 
 def emissions(w: Weights) -> np.ndarray:

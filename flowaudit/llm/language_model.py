@@ -85,10 +85,9 @@ def tokens_of(texts: pa.Array, ranks: bytes) -> Tokens:
 
 def numbered_units(units: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Places in the sorted ``known`` units; all others share the place after the last."""
-    if not len(known):
-        return np.zeros(len(units), np.int64)
-    at = np.minimum(np.searchsorted(known, units), len(known) - 1)
-    return np.where(known[at] == units, at, len(known))
+    places = np.full(2 * bpe.IDS + 2, len(known))
+    places[known] = np.arange(len(known))
+    return places[units]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
