@@ -232,7 +232,7 @@ def _classes(rows: DataFrame, size: int, percent: int) -> DataFrame:
     prefixes = likely_among(rows.select(F.col("row").alias("gid"), "prefix"), "gid", heads.select("gid"))
     groups = stored(heads.select("gid", "n").join(prefixes, "gid"), "join-groups")
     tokens = groups.select("gid", "n", F.explode("prefix").alias("token"))
-    several = tokens.groupBy("token").agg(F.min("gid").alias("low"), F.max("gid").alias("high")).where("low < high")
+    several = tokens.groupBy("token").count().where("count > 1")  # a prefix holds a shingle once
     shared = stored(tokens.join(several.select("token"), "token"), "join-shared")
 
     band = F.floor(F.log("n") / -np.log(percent / 100)) if percent < 100 else F.col("n")
