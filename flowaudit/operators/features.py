@@ -119,6 +119,16 @@ def grouped(c: str, frequent: list[str]) -> Column:
     return F.when(F.col(c).isin(*frequent), F.col(c)).otherwise(F.lit(OTHER))
 
 
+def with_gaps_filled(df: DataFrame, prep: FittedPrep) -> DataFrame:
+    """Put the training mean where a numeric input is missing, not finite or out of range, so that no row is left out."""
+    def filled(c: str) -> Column:
+        x, mean = F.col(c).cast("double"), F.lit(prep.means[c])
+        return F.when(usable_rows(df, [c] if c in prep.skewed else [], [c]), x).otherwise(
+            F.expm1(mean) if c in prep.skewed else mean)
+
+    return df.withColumns({c: filled(c) for c in prep.skewed + prep.numeric})
+
+
 def transform(df: DataFrame, prep: FittedPrep, keep: list[str]) -> DataFrame:
     """(keep..., features): usable rows of ``df`` as design vectors in :meth:`FittedPrep.names` order."""
     cells = []

@@ -45,7 +45,8 @@ def rare_category_report(spark: SparkSession, root: str) -> DataFrame:
     return rare.groupBy("partition", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _fitted(spark: SparkSession, root: str):
+def fitted_preparation(spark: SparkSession, root: str):
+    """The table spec, the cleaned pair, and the preparation of each variant fitted on cleaned train."""
     spec = roles_spec(spark, root)
     res = load_clean(spark, root, "full_row", spec)
     levels = _levels(spec, res.train)
@@ -59,7 +60,7 @@ def _fitted(spark: SparkSession, root: str):
 
 def design_columns(spark: SparkSession, root: str) -> DataFrame:
     """(variant, position, feature_name, block) of each fitted design matrix."""
-    _, _, preps = _fitted(spark, root)
+    _, _, preps = fitted_preparation(spark, root)
     rows = [(v, i + 1, name, block) for v, p in preps.items() for i, (name, block) in enumerate(p.names())]
     return spark.createDataFrame(rows, "variant string, position int, feature_name string, block string")
 
@@ -70,7 +71,7 @@ def feature_matrix(spark: SparkSession, root: str, out_dir: str | None = None) -
     With ``out_dir``: ``out_dir/params`` holds the fitted levels, means and sds per variant and
     ``out_dir/matrix`` the matrices, partitioned by variant and partition.
     """
-    spec, res, preps = _fitted(spark, root)
+    spec, res, preps = fitted_preparation(spark, root)
     frames = [fx.transform(df, prep, [spec.id_column]).select(
         F.lit(v).alias("variant"), F.lit(p).alias("partition"), spec.id_column, "features")
         for v, prep in preps.items() for p, df in (("train", res.train), ("test", res.test))]
@@ -87,7 +88,7 @@ def feature_matrix(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 def design_checks(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept, dropped, width and non-finite cells of every prepared matrix."""
-    spec, res, preps = _fitted(spark, root)
+    spec, res, preps = fitted_preparation(spark, root)
     inputs = {"train": res.train.count(), "test": res.test.count()}
     out = []
     for v, prep in preps.items():

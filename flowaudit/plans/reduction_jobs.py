@@ -24,7 +24,7 @@ TARGET_SHARE = 0.9
 
 def _fits(spark: SparkSession, root: str) -> dict:
     """Per variant: design names and blocks, the training matrix, its means, eigenpairs."""
-    spec, res, preps = fj._fitted(spark, root)
+    spec, res, preps = fj.fitted_preparation(spark, root)
     out = {}
     for v, prep in preps.items():
         names = prep.names()
