@@ -56,7 +56,10 @@ def _dims(lab: DataFrame, keys: list[str], cluster: str, vec: str) -> DataFrame:
 
 def internal_scores(lab: DataFrame, keys: list[str], id_col: str, cluster: str = "cluster",
                     vec: str = "vec") -> DataFrame:
-    """(keys, clusters, inertia, calinski_harabasz, davies_bouldin) over non-noise points."""
+    """(keys, clusters, inertia, calinski_harabasz, davies_bouldin) over non-noise points.
+
+    A labelling that is all noise has no clusters and an inertia of 0.
+    """
     pts = lab.where(F.col(cluster) != NOISE).withColumn("_pid", F.col(id_col))
     long = _dims(pts, keys, cluster, vec)
     cen = long.groupBy(*keys, cluster, "dim").agg(F.avg("x").alias("c"))
@@ -86,8 +89,9 @@ def internal_scores(lab: DataFrame, keys: list[str], id_col: str, cluster: str =
     ok = (F.col("k") >= 2) & (F.col("k") < F.col("n"))
     ch = F.when(F.col("W") == 0, F.lit(1.0)).otherwise(
         (F.col("B") / (F.col("k") - 1)) / (F.col("W") / (F.col("n") - F.col("k"))))
-    return (tot.join(db, on=keys, how="left")
-               .select(*keys, F.col("k").cast("bigint").alias("clusters"), F.col("W").alias("inertia"),
+    return (lab.select(*keys).distinct().join(tot, on=keys, how="left").join(db, on=keys, how="left")
+               .select(*keys, F.coalesce("k", F.lit(0)).cast("bigint").alias("clusters"),
+                       F.coalesce("W", F.lit(0.0)).alias("inertia"),
                        F.when(ok, ch).alias("calinski_harabasz"),
                        F.when(ok, F.coalesce("db", F.lit(0.0))).alias("davies_bouldin")))
 

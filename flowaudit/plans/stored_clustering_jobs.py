@@ -80,9 +80,12 @@ def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def silhouette_scores(spark: SparkSession, root: str) -> DataFrame:
     """Mean Euclidean silhouette of each labelling over its non-noise points."""
-    pts = labelled(spark, root).where(F.col("cluster") != cmx.NOISE)
-    return neighbours.silhouette(pts, LAB, "point_id", "vec", "cluster").select(
-        *LAB, "points", "silhouette", "status")
+    lab = labelled(spark, root)
+    scores = neighbours.silhouette(lab.where(F.col("cluster") != cmx.NOISE), LAB, "point_id", "vec", "cluster")
+    # A labelling that is all noise has no points to score, but keeps its row.
+    return lab.select(*LAB).distinct().join(scores, on=LAB, how="left").select(
+        *LAB, F.coalesce("points", F.lit(0)).cast("bigint").alias("points"), "silhouette",
+        F.coalesce("status", F.lit("fewer_than_two_clusters")).alias("status"))
 
 
 def internal_cluster_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -151,14 +154,17 @@ def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kdist(spark: SparkSession, root: str) -> DataFrame:
-    """(run_id, id, kdist, min_samples) with min_samples = min(2 * dims, 50), self counted first."""
+    """(run_id, id, kdist, min_samples) with min_samples = min(2 * dims, 50), self counted first.
+
+    In a run with fewer points than min_samples, kdist is the distance to the farthest one.
+    """
     p = _run_points(spark, root)
-    dims = p.groupBy("run_id").agg(F.max(F.size("vec")).alias("d"))
-    ms = dims.select("run_id", F.least(F.col("d") * 2, F.lit(50)).cast("int").alias("min_samples"))
+    runs = p.groupBy("run_id").agg(F.max(F.size("vec")).alias("d"), F.count(F.lit(1)).alias("n"))
+    ms = runs.select("run_id", "n", F.least(F.col("d") * 2, F.lit(50)).cast("int").alias("min_samples"))
     # The largest min_samples bounds k for the candidate search; each run then takes its own rank.
     kmax = 50
     nn = neighbours.top_k(p, p, ["run_id"], kmax, "id", "id", "vec")
-    return (nn.join(ms, on="run_id").where(F.col("rank") == F.col("min_samples"))
+    return (nn.join(ms, on="run_id").where(F.col("rank") == F.least("min_samples", "n"))
               .select("run_id", F.col("qid").alias("id"), F.col("distance").alias("kdist"), "min_samples"))
 
 
