@@ -1,9 +1,14 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by sorted projection passes and exact comparison within what they gather.
 
 In every pass each vector gets a key of concatenated random hashes, the signs of its products with
 random directions. Vectors that point the same way share long prefixes of such keys, so they come to
-lie close together when all vectors of a label are sorted by key. Only neighbours within a fixed window
-are compared, by their exact cosine. A pair that one pass tears apart is found by another.
+lie close together when all vectors of a label are sorted by key. Neighbours within a fixed window are
+compared, and those that are close gather in one group. A pair that one pass tears apart is found by
+another.
+
+Then all vectors of a group are compared with each other, however many there are. A large group is cut
+into blocks, and every pair of blocks is a piece of work of its own. Links are counted where they are
+found, so their number, which grows with the square of a group, is never written out.
 """
 
 from __future__ import annotations
@@ -24,6 +29,15 @@ MIN_COSINE = 0.93
 PASSES = 16
 WINDOW = 256
 BITS = 30
+# Single precision decides a cosine that is further than this from the limit.
+MARGIN = 1e-4
+# Where a window is half full of vectors this close, more of them lie beyond it: all of them gather.
+CROWD_COSINE = MIN_COSINE ** 2
+# A group of n vectors has about sqrt(n / BLOCK_ROOT) blocks, none much larger than MAX_BLOCK.
+BLOCK_ROOT = 64
+MAX_BLOCK = 8192
+# Rows of a block compared at once.
+STRIP = 256
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -46,32 +60,115 @@ def sort_keys(vectors: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1) * PASSES, pa.int32()), pa.array(out.ravel()))
 
 
-def _linked_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare every sorted row with the ``WINDOW`` rows before it, over batch borders too."""
+def _joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after places ``a`` and ``b`` were linked; a set's label is its first place."""
+    while (labels[a] != labels[b]).any():
+        x, y = labels[a], labels[b]
+        low = np.minimum(x, y)
+        np.minimum.at(labels, x, low)
+        np.minimum.at(labels, y, low)
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+    return labels
+
+
+def _close_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare every sorted row with the ``WINDOW`` rows before it, over batch borders too.
+
+    Each row that is close to others comes with the first row of its set, which joins the set as well
+    as all its pairs would.
+    """
     held: pa.Table | None = None
     for batch in batches:
         new = pa.Table.from_batches([batch])
         rows = (pa.concat_tables([held, new]) if held is not None else new).combine_chunks()
         fresh = len(rows) - len(new)
-        a, b = [], []
-        ids, groups = rows["id"].to_numpy(), rows["run"].to_numpy()
+        ids, runs = rows["id"].to_numpy(), rows["run"].to_numpy()
         vectors = rows["vector"].combine_chunks()
-        lengths = np.diff(vectors.offsets.to_numpy())
+        lengths, labels = np.diff(vectors.offsets.to_numpy()), np.arange(len(rows))
         for length in np.unique(lengths):
             at = np.flatnonzero(lengths == length)
-            unit = _matrix(vectors.take(pa.array(at)))
+            unit = _matrix(vectors.take(pa.array(at))).astype(np.float32)
             for block in range(int(np.searchsorted(at, fresh)), len(at), WINDOW):
-                before = max(0, block - WINDOW)
-                i, j = np.nonzero(unit[block:block + WINDOW] @ unit[before:block + WINDOW].T >= MIN_COSINE - 1e-9)
-                i, j = i + block, j + before
-                near = (j < i) & (i - j <= WINDOW) & (groups[at[i]] == groups[at[j]])
-                i, j = i[near], j[near]
-                exact = np.einsum("ij,ij->i", unit[i], unit[j]) >= MIN_COSINE
-                a.append(ids[at[i[exact]]])
-                b.append(ids[at[j[exact]]])
+                here, there = at[block:block + WINDOW], at[max(0, block - WINDOW):block + WINDOW]
+                cosines = unit[block:block + WINDOW] @ unit[max(0, block - WINDOW):block + WINDOW].T
+                back = np.arange(len(here))[:, None] + min(block, WINDOW) - np.arange(len(there))
+                near = (back > 0) & (back <= WINDOW) & (runs[here][:, None] == runs[there])
+                crowd = near & (cosines >= CROWD_COSINE)
+                full = crowd.sum(axis=1) >= WINDOW // 2
+                i, j = np.nonzero((near & (cosines >= MIN_COSINE - MARGIN)) | (crowd & full[:, None]))
+                labels = _joined(labels, here[i], there[j])
         held = rows.slice(max(0, len(rows) - WINDOW))
-        if a:
-            yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+        others = np.flatnonzero(labels != np.arange(len(rows)))
+        yield pa.record_batch([pa.array(ids[others]), pa.array(ids[labels[others]])], ["a", "b"])
+
+
+def _compared(unit: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every row, and labels of the sets they join, from all pairs of ``left`` and ``right``.
+
+    Both are places of rows; they are the same block or have no row in common.
+    """
+    links, labels, single = np.zeros(len(unit)), np.arange(len(unit)), unit.astype(np.float32)
+    same = left is right
+    for start in range(0, len(left), STRIP):
+        strip = left[start:start + STRIP]
+        cosines = single[strip] @ single[right].T
+        linked = cosines >= MIN_COSINE
+        i, j = np.nonzero(np.abs(cosines - np.float32(MIN_COSINE)) < MARGIN)
+        linked[i, j] = np.einsum("ij,ij->i", unit[strip[i]], unit[right[j]]) >= MIN_COSINE
+        if same:
+            linked[np.arange(len(strip)), np.arange(start, start + len(strip))] = False
+        weights = linked.astype(np.float64)
+        links[strip] += weights @ copies[right]
+        if not same:
+            links[right] += copies[strip] @ weights
+        i, j = np.nonzero(linked & (labels[strip][:, None] != labels[right]))
+        labels = _joined(labels, strip[i], right[j])
+    return links, labels
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, others, first) for the rows of every pair of blocks, which come one pair after the other."""
+
+    def counted(rows: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+        ids, copies, low, high, own = (rows[c].to_numpy() for c in ("id", "copies", "low", "high", "own"))
+        vectors, links, firsts = rows["vector"].combine_chunks(), [], []
+        for a, b in zip(ends[:-1], ends[1:]):
+            left = np.flatnonzero(own[a:b] == low[a])
+            right = left if low[a] == high[a] else np.flatnonzero(own[a:b] == high[a])
+            found, labels = _compared(_matrix(vectors.slice(a, b - a)), copies[a:b].astype(np.float64), left, right)
+            links.append(found.astype(np.int64))
+            firsts.append(ids[a:b][labels])
+        return pa.record_batch([pa.array(ids[:ends[-1]]), pa.array(np.concatenate(links)),
+                                pa.array(np.concatenate(firsts))], ["id", "others", "first"])
+
+    held: pa.Table | None = None
+    for batch in batches:
+        new = pa.Table.from_batches([batch])
+        held = (pa.concat_tables([held, new]) if held is not None else new).combine_chunks()
+        keys = np.stack([held[c].to_numpy() for c in ("group", "low", "high")])
+        starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+        if len(starts) > 1:
+            yield counted(held, starts)
+            held = held.slice(starts[-1])
+    if held is not None and len(held):
+        yield counted(held, np.array([0, len(held)]))
+
+
+def _within_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, others, first) from all pairs of members (id, copies, vector) that share a group (id, group).
+
+    ``others`` counts linked vectors with their copies. An id has a row for each pair of blocks it is in.
+    """
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    blocks = F.greatest(F.ceil(F.sqrt(F.col("n") / BLOCK_ROOT)), F.ceil(F.col("n") / MAX_BLOCK)).cast("int")
+    dealt = (members.join(groups.join(sizes.select("group", blocks.alias("blocks")), "group"), "id")
+             .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    pairs = dealt.select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                         "own", "id", "copies", "vector")
+    return (pairs.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
+            .mapInArrow(_block_links, "id bigint, others bigint, first bigint"))
 
 
 def linked_vectors(rows: DataFrame) -> DataFrame:
@@ -90,20 +187,21 @@ def linked_vectors(rows: DataFrame) -> DataFrame:
         "label", "embedding")
     nodes = stored(marked.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vector-nodes")
-    unique = marked.join(nodes.select(F.col("id").alias("vec_id"), "key"), ["vec_id", "key"]).dropDuplicates(["vec_id"])
-    keyed = unique.select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"),
-                          F.posexplode(sort_keys("embedding")).alias("pass", "order"))
+    unique = marked.join(nodes.select(F.col("id").alias("vec_id"), "key", "copies"), ["vec_id", "key"]).dropDuplicates(["vec_id"])
+    members = unique.select(F.col("vec_id").alias("id"), "label", "copies", F.col("embedding").alias("vector"))
+    keyed = members.select("id", "label", "vector", F.posexplode(sort_keys("vector")).alias("pass", "order"))
     runs = keyed.select("id", F.xxhash64("pass", "label").alias("run"), "order", "vector")
     placed = runs.repartitionByRange("run", "order", "id").sortWithinPartitions("run", "order", "id")
-    pairs = stored(placed.select("id", "run", "vector").mapInArrow(_linked_neighbours, "a bigint, b bigint")
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "vector-pairs")
-    ends = pairs.union(pairs.select("b", "a")).toDF("id", "other")
-    counted = (ends.join(nodes.select(F.col("id").alias("other"), "copies"), "other")
-               .groupBy("id").agg(F.sum("copies").alias("others")))
+    close = stored(placed.select("id", "run", "vector").mapInArrow(_close_neighbours, "a bigint, b bigint").distinct(),
+                   "vector-neighbours")
+    groups = components(close).toDF("id", "group")
+    found = stored(_within_groups(members.drop("label"), groups), "vector-links")
+    counted = found.groupBy("id").agg(F.sum("others").alias("others"))
+    pairs = found.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     joined = (nodes.join(counted, "id", "left").join(components(pairs).withColumnRenamed("node", "id"), "id", "left")
               .select("key", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                       F.coalesce("component", "id").alias("component_id")))
-    found = with_matches(marked.select("vec_id", "key"), stored(joined, "vector-classes"), ["key"])
-    return found.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                        F.coalesce("component_id", "vec_id").alias("component_id"),
-                        F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"))
+    classes = with_matches(marked.select("vec_id", "key"), stored(joined, "vector-classes"), ["key"])
+    return classes.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                          F.coalesce("component_id", "vec_id").alias("component_id"),
+                          F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"))

@@ -154,6 +154,18 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept and got[i].component_id == i for i in range(300, 306))
 
 
+def test_vectors_of_a_large_group_count_all_their_links(spark):
+    rng = np.random.default_rng(2)
+    unit = rng.normal(size=64) + rng.normal(scale=0.26, size=(4000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    rows = [(i, 0, v) for i, v in enumerate(unit.tolist())]
+    got = {r.vec_id: r.n_links for r in vector_links.linked_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<double>")).collect()}
+    expected = (unit @ unit.T >= vector_links.MIN_COSINE).sum(axis=1) - 1
+    assert expected.max() > 1000
+    assert [got[i] for i in range(len(unit))] == expected.tolist()
+
+
 def test_packing_round_trip(docs):
     ranks = bpe.rank_file()
     rows = packing.packed(docs.select("doc_id", "text"), ranks).collect()
