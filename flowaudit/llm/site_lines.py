@@ -8,6 +8,8 @@ place: the texts themselves are neither taken apart into rows nor put together a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,14 @@ from flowaudit.llm.tables import with_matches
 MAX_SHARE = 0.1
 # A line on fewer pages is never boilerplate, however small the site.
 MIN_PAGES = 5
+# In a whole source, lines of up to so many characters have the share above. That of longer ones falls with
+# the square of their length, as people seldom write the same long line by chance.
+EVERYDAY_LENGTH = 20
+# Near copies of a text share long lines as well. They are few, and boilerplate is above these limits.
+SOURCE_MIN_SHARE = 0.001
+SOURCE_MIN_PAGES = 10
+# Low bits of a sized key, which hold the line's length.
+LENGTH_BITS = 10
 
 
 def host(url: Column) -> Column:
@@ -41,32 +51,50 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(" \t\r\f\v")))
 
 
+def _sized_key(line: Column) -> Column:
+    """A key that also tells the line's length, up to the greatest that fits."""
+    greatest = (1 << LENGTH_BITS) - 1
+    length = F.least(F.length(F.trim(line, F.lit(" \t\r\f\v"))), F.lit(greatest)).cast("long")
+    return _key(line).bitwiseAND(F.lit(~greatest)).bitwiseOR(length)
+
+
+def _source_share(key: Column) -> Column:
+    """Greatest share of a source's documents that may hold the line of a sized key."""
+    length = F.greatest(key.bitwiseAND(F.lit((1 << LENGTH_BITS) - 1)), F.lit(EVERYDAY_LENGTH))
+    return F.greatest(MAX_SHARE * F.pow(EVERYDAY_LENGTH / length, F.lit(2.0)), F.lit(SOURCE_MIN_SHARE))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def repeated_lines(pages: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
-    """(site, boilerplate): hashes of the lines each site repeats, from pages with site and text."""
+def repeated_lines(pages: DataFrame, max_share: float | Column = MAX_SHARE, min_pages: int = MIN_PAGES,
+                   key: Callable[[Column], Column] = _key) -> DataFrame:
+    """(site, boilerplate): keys of the lines each site repeats, from pages with site and text.
+
+    ``max_share`` may depend on the column ``line``, which has the line's key.
+    """
     solid = F.filter(_lines(F.col("text")), lambda x: F.trim(x, F.lit(" \t\r\f\v")) != "")
-    held = pages.select("site", F.array_sort(F.array_distinct(F.transform(solid, _key))).alias("lines"))
+    held = pages.select("site", F.array_sort(F.array_distinct(F.transform(solid, key))).alias("lines"))
     unique = stored(held.where(F.size("lines") > 0).distinct(), "site-lines")
     sites = stored(unique.groupBy("site").agg(F.count(F.lit(1)).alias("pages")), "site-pages")
     counted = (unique.select("site", F.explode("lines").alias("line")).groupBy("site", "line")
-               .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES))
+               .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
     common = with_matches(counted, sites, ["site"], "inner").where(F.col("n") > max_share * F.col("pages"))
     return stored(common.groupBy("site").agg(F.collect_list("line").alias("boilerplate")), "site-boilerplate")
 
 
-def clean_lines(pages: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
+def clean_lines(pages: DataFrame, max_share: float | Column = MAX_SHARE, min_pages: int = MIN_PAGES,
+                key: Callable[[Column], Column] = _key) -> DataFrame:
     """Replace ``text`` by the text without its site's boilerplate, and count lines and dropped lines.
 
     ``pages`` has site and text. All pages stay: a null text stays null, and a text that has nothing but
     boilerplate stays whole, since what remains of it would be empty. Null sites form one site. A line
     repeated within a page counts once for the site, and goes each time. Other columns pass through.
     """
-    found = with_matches(pages, repeated_lines(pages, max_share), ["site"])
+    found = with_matches(pages, repeated_lines(pages, max_share, min_pages, key), ["site"])
     known = F.coalesce("boilerplate", F.array().cast("array<bigint>"))
-    rest = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(known, _key(x)))
+    rest = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(known, key(x)))
     split = found.withColumn("_rest", F.when(F.size(known) > 0, rest).otherwise(_lines(F.col("text"))))
     gone = F.when(F.exists("_rest", lambda x: F.trim(x, F.lit(" \t\r\f\v")) != ""),
                   F.size(_lines(F.col("text"))) - F.size("_rest")).otherwise(F.lit(0))
@@ -77,6 +105,11 @@ def clean_lines(pages: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
 
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:
-    """``docs`` with cleaned texts and the columns they came with; a document's source is its site."""
-    cleaned = clean_lines(docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("site"), "text"))
+    """``docs`` with cleaned texts and the columns they came with; a document's source is its site.
+
+    A source is far larger than a site and has no common layout, so the longer a line is, the smaller is
+    the share of documents that makes it boilerplate.
+    """
+    cleaned = clean_lines(docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("site"), "text"),
+                          _source_share(F.col("line")), SOURCE_MIN_PAGES, _sized_key)
     return cleaned.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

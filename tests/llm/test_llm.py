@@ -194,6 +194,15 @@ def test_boilerplate_goes_and_pages_stay(spark):
     assert got[20].text == "menu" and got[30].text == "menu\nx" and got[31].text is None and got[32].text == ""
 
 
+def test_long_passage_of_a_large_source_goes_and_everyday_lines_stay(spark):
+    passage = "This made-up notice stands below many texts of the source and says nothing about any of them. " * 2
+    rows = [(i, "s", f"text number {i}" + ("\nThank you." if i % 20 == 0 else "") + (f"\n{passage}" if i % 50 == 1 else "")
+             + ("\na long line that only the near copies of one single text have in common" if i < 8 else ""))
+            for i in range(3000)]
+    cleaned = site_lines.without_boilerplate(spark.createDataFrame(rows, "doc_id int, source string, text string"))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {i: t.replace(f"\n{passage}", "") for i, _, t in rows}
+
+
 def test_token_totals_survive_repeated_commits(spark):
     store = f"{require_checkpoint_dir(spark)}/token-totals-test"
     schema = "doc_id bigint, source string, lang string, tokenizer string, tokens bigint"
