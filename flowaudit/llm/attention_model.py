@@ -180,18 +180,41 @@ def batches(count: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
         yield from (order[a:a + BATCH] for a in range(0, count, BATCH))
 
 
-def train(inputs: np.ndarray, targets: np.ndarray, size: int, steps: int = STEPS) -> Weights:
-    """Fit by Adam with a falling step on windows over ``size`` units, the last of them the blank."""
-    counts = np.bincount(targets.ravel(), minlength=size).astype(float)
-    counts[-1] = 0
-    w = start_weights(counts)
-    slope = {k: np.zeros_like(v) for k, v in w.items()}
-    curve = {k: np.zeros_like(v) for k, v in w.items()}
-    for step, rows in zip(range(1, steps + 1 if len(inputs) else 1), batches(len(inputs), np.random.default_rng(3))):
-        _, grads = gradients(w, inputs[rows], targets[rows])
-        rate = np.float32(0.05 * (1 - step / (steps + 1)) * (1 - 0.98 ** step) ** 0.5 / (1 - 0.9 ** step))
+class Adam:
+    """Weights that follow gradients, with running means of the gradients and of their squares."""
+
+    def __init__(self, w: Weights) -> None:
+        self.weights = {k: v.copy() for k, v in w.items()}
+        self.slope = {k: np.zeros_like(v) for k, v in w.items()}
+        self.curve = {k: np.zeros_like(v) for k, v in w.items()}
+        self.steps = 0
+
+    def follow(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        """One step on a batch of windows."""
+        self.steps += 1
+        _, grads = gradients(self.weights, inputs, targets)
+        scaled = np.float32(rate * (1 - 0.98 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps))
         for k, g in grads.items():
-            slope[k] += np.float32(0.1) * (g - slope[k])
-            curve[k] += np.float32(0.02) * (g * g - curve[k])
-            w[k] -= rate * slope[k] / (np.sqrt(curve[k]) + np.float32(1e-8))
-    return w
+            self.slope[k] += np.float32(0.1) * (g - self.slope[k])
+            self.curve[k] += np.float32(0.02) * (g * g - self.curve[k])
+            self.weights[k] -= scaled * self.slope[k] / (np.sqrt(self.curve[k]) + np.float32(1e-8))
+
+
+def train(inputs: np.ndarray, targets: np.ndarray, unit_counts: np.ndarray, steps: int = STEPS) -> Weights:
+    """Fit with a falling step on windows over the counted units, the last of them the blank."""
+    fitted = Adam(start_weights(unit_counts))
+    for step, rows in zip(range(1, steps + 1 if len(inputs) else 1), batches(len(inputs), np.random.default_rng(3))):
+        fitted.follow(inputs[rows], targets[rows], 0.05 * (1 - step / (steps + 1)))
+    return fitted.weights
+
+
+def packed(w: Weights) -> np.ndarray:
+    """All weights in one row of numbers."""
+    return np.concatenate([w[k].ravel() for k in sorted(w)])
+
+
+def unpacked(values: np.ndarray, like: Weights) -> Weights:
+    """The weights of ``packed``, in the shapes of ``like``."""
+    ends = np.cumsum([like[k].size for k in sorted(like)])
+    return {k: part.reshape(like[k].shape).astype(np.float32)
+            for k, part in zip(sorted(like), np.split(values, ends[:-1]))}

@@ -1,7 +1,9 @@
 """Log probabilities of texts under word counts and a self-attention model over subwords.
 
-Words are counted over all training texts. The attention model spells words as subword units, learns
-from a bounded sample of training texts, and scores every unit of every text once. The probability of a
+Words and subword units are counted over all training texts. The attention model spells words as such
+units. It gets its first weights from a small sample, then learns from every window of every training
+text: in each round all tasks start from the same weights and learn from their own texts, and the mean of
+what they learnt starts the next round. It scores every unit of every text once. The probability of a
 word is the mean of both: its share of the corpus, and the product of its units given what came before.
 So frequent words keep their share, words the corpus never had can still be spelled, and what a text is
 about, its language first of all, counts.
@@ -28,16 +30,26 @@ from flowaudit.llm.storage import stored
 
 # Frequent words whose counts are sent to the tasks.
 HEAD = 1 << 19
-# The attention model learns from at most so many texts, none longer than this.
+# The first weights come from about so many texts, and from so many units in a row of each.
 SAMPLE_TEXTS = 4000
-SAMPLE_CHARS = 20_000
+SAMPLE_UNITS = 2048
 MAX_UNITS = 8190
+# All training texts are dealt over so many rounds; the step falls from round to round.
+ROUNDS = 4
+RATE = 0.015
+# Windows of one step in a task, and units of text that a task holds at once.
+TASK_BATCH = 512
+HELD_UNITS = 1 << 20
 # Hash of the token that ends every text.
 END = 0
 
 
 class Model(NamedTuple):
-    """What scoring needs: counts of frequent words, the attention model and its units."""
+    """What scoring needs: counts of frequent words, the attention model and its units.
+
+    The model has one place for all units but its own; ``rare`` has the log share of each in that place,
+    and 0 for the model's own units.
+    """
 
     tokens: int
     distinct: int
@@ -45,6 +57,7 @@ class Model(NamedTuple):
     counts: np.ndarray
     units: np.ndarray
     weights: am.Weights
+    rare: np.ndarray
 
 
 class Tokens(NamedTuple):
@@ -120,11 +133,72 @@ def count_words(training: DataFrame) -> DataFrame:
     return stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "lm-words")
 
 
-def _sample(training: DataFrame) -> pa.Array:
-    short = training.where(F.length("text").between(1, SAMPLE_CHARS))
-    chosen = short.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
-    rows = short.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text").limit(SAMPLE_TEXTS).collect()
-    return pa.array([r["text"] for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))], pa.string())
+def text_units(training: DataFrame, ranks: bytes) -> DataFrame:
+    """(draw, units): the subword units of every training text, and a random number that text keeps."""
+
+    def units(texts: pa.Array) -> pa.Array:
+        tokens = tokens_of(texts, ranks)
+        return pa.ListArray.from_arrays(pa.array(tokens.first_unit[tokens.first], pa.int32()),
+                                        pa.array(tokens.units, pa.int32()))
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def spelled(texts: pa.Array) -> pa.Array:
+        return ta.in_slices(units, texts)
+
+    return stored(training.select(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("draw"),
+                                  spelled("text").alias("units")), "lm-units")
+
+
+def _sample(texts: DataFrame) -> pa.Array:
+    """Pieces of about ``SAMPLE_TEXTS`` texts, long ones too, each from a random place of its text."""
+    share = min(1.0, SAMPLE_TEXTS / max(1, texts.count()))
+    start = F.pmod("draw", F.greatest(F.size("units") - SAMPLE_UNITS, F.lit(0)) + 1) + 1
+    chosen = (texts.where(F.col("draw") <= int(share * (2 ** 63 - 1024))).limit(2 * SAMPLE_TEXTS)
+              .select("draw", F.slice("units", start.cast("int"), SAMPLE_UNITS).alias("units")))
+    return chosen.toArrow().sort_by("draw")["units"].combine_chunks()
+
+
+def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(2 * bpe.IDS + 2, np.int64)
+    for batch in batches:
+        total += np.bincount(batch["units"].flatten().to_numpy(), minlength=len(total))
+    seen = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["unit", "n"])
+
+
+def _held_texts(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Units and bounds of runs of texts with about ``HELD_UNITS`` units each; a longer text is cut."""
+    flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+    bounds = np.unique(np.concatenate([[0], ends, np.arange(0, len(flat), HELD_UNITS)]))
+    for a in range(0, len(flat), HELD_UNITS):
+        b = min(a + HELD_UNITS, len(flat))
+        yield flat[a:b], bounds[(bounds >= a) & (bounds <= b)] - a
+
+
+def _learn(texts: DataFrame, weights: am.Weights, known: np.ndarray, rate: float) -> am.Weights:
+    """Mean of the weights that the tasks reach from ``weights``, each counted by its windows."""
+    blank = len(known) + 1
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted, seen, rng = am.Adam(weights), 0, np.random.default_rng(3)
+        for batch in batches:
+            for units, bounds in _held_texts(batch["units"]):
+                inputs, targets, _ = am.windows(numbered_units(units, known), bounds, blank)
+                order = rng.permutation(len(inputs))
+                for a in range(0, len(order), TASK_BATCH):
+                    rows = order[a:a + TASK_BATCH]
+                    fitted.follow(inputs[rows], targets[rows], rate * len(rows) / TASK_BATCH)
+                seen += len(order)
+        if seen:
+            yield pa.record_batch([pa.array([seen]), pa.array([am.packed(fitted.weights).tobytes()])], ["n", "weights"])
+
+    # One task per core: each sends a whole set of weights, however few texts it has.
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    reached = texts.select("units").coalesce(tasks).mapInArrow(learn, "n bigint, weights binary").rdd
+    n, total = reached.treeAggregate(
+        (0, np.float64(0)), lambda t, r: (t[0] + r["n"], t[1] + r["n"] * np.frombuffer(r["weights"], np.float32).astype(float)),
+        lambda t, u: (t[0] + u[0], t[1] + u[1]))
+    return am.unpacked(total / n, weights) if n else weights
 
 
 def fit(training: DataFrame, counts: DataFrame, ranks: bytes) -> Model:
@@ -133,12 +207,22 @@ def fit(training: DataFrame, counts: DataFrame, ranks: bytes) -> Model:
     head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
     words = head["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    tokens = tokens_of(_sample(training), ranks)
-    seen, times = np.unique(tokens.units, return_counts=True)
-    known = np.sort(seen[np.argsort(-times, kind="stable")[:MAX_UNITS]])
+    texts = text_units(training, ranks)
+    found = texts.select("units").mapInArrow(_count_units, "unit bigint, n bigint").groupBy("unit").agg(F.sum("n").alias("n")).toArrow()
+    times = np.zeros(2 * bpe.IDS + 2)
+    times[found["unit"].to_numpy()] = found["n"].to_numpy()
+    known = np.sort(np.argsort(-times, kind="stable")[:min(MAX_UNITS, np.count_nonzero(times))])
     blank = len(known) + 1
-    inputs, targets, _ = am.windows(numbered_units(tokens.units, known), tokens.first_unit[tokens.first], blank)
-    return Model(total, distinct, words[order], head["n"].to_numpy()[order], known, am.train(inputs, targets, blank + 1))
+    others = np.setdiff1d(np.arange(len(times)), known)
+    rare = np.zeros(len(times), np.float32)
+    rare[others] = np.log((times[others] + 0.5) / (times[others] + 0.5).sum())
+    sample = _sample(texts)
+    bounds = np.concatenate([[0], np.cumsum(sample.value_lengths().to_numpy())]).astype(np.int64)
+    inputs, targets, _ = am.windows(numbered_units(sample.flatten().to_numpy(), known), bounds, blank)
+    weights = am.train(inputs, targets, np.concatenate([times[known], [times[others].sum(), 0]]))
+    for turn in range(ROUNDS):
+        weights = _learn(texts.where(F.col("draw") % ROUNDS == turn), weights, known, RATE * (1 - turn / ROUNDS))
+    return Model(total, distinct, words[order], head["n"].to_numpy()[order], known, weights, rare)
 
 
 SCORES = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
@@ -157,9 +241,7 @@ def head_scores(text: Column, model: Model, ranks: bytes) -> Column:
         texts_at = tokens.first_unit[tokens.first]
         inputs, targets, _ = am.windows(units, texts_at, blank)
         emitted = am.emissions(model.weights)
-        # One place stands for every unit the sample lacked.
-        emitted[len(model.units)] /= 2 * bpe.IDS + 1
-        logs = am.log_probabilities(model.weights, emitted, inputs, targets)[targets != blank]
+        logs = am.log_probabilities(model.weights, emitted, inputs, targets)[targets != blank] + model.rare[tokens.units]
         spelled = np.add.reduceat(logs, tokens.first_unit[:-1]).astype(np.float64) / np.log(10)
         at = np.minimum(np.searchsorted(model.words, tokens.hashes), max(0, len(model.words) - 1))
         known = model.words[at] == tokens.hashes if len(model.words) else np.zeros(len(at), bool)

@@ -240,6 +240,20 @@ def test_attention_gradient_and_windows():
         assert abs((sides[0] - sides[1]) / (2 * step) - grads[name][at]) < 1e-3
 
 
+def test_language_model_learns_from_long_texts(spark):
+    rng = random.Random(6)
+    short = [(i, sentence(rng, 20)) for i in range(40)]
+    long = [(100 + i, "zyx wvu tsr qpo " * 12_000) for i in range(6)]
+    known, other = (200, "zyx wvu tsr qpo " * 20), (201, "zyx qpo tsr wvu " * 20)
+    training = spark.createDataFrame(short + long, "doc_id bigint, text string")
+    counts = language_model.count_words(training)
+    model = language_model.fit(training, counts, bpe.rank_file())
+    texts = spark.createDataFrame([known, other], "doc_id bigint, text string")
+    got = {r.doc_id: r.s.score for r in texts.select(
+        "doc_id", language_model.head_scores(F.col("text"), model, bpe.rank_file()).alias("s")).collect()}
+    assert got[200] > got[201] + 5
+
+
 def test_language_model_base_score(docs):
     rows = made_up_rows()
     tokens = [[*[w.lower() for w in words(t)], "\n"] for _, t, *_ in rows]
