@@ -247,7 +247,8 @@ def head_scores(text: Column, model: Model, ranks: bytes) -> Column:
         known = model.words[at] == tokens.hashes if len(model.words) else np.zeros(len(at), bool)
         n = np.where(known, model.counts[at], 0) if len(model.words) else np.zeros(len(at))
         base = np.log10((n + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
-        both = np.log10((10.0 ** spelled + n / max(1, model.tokens)) / 2 + 1e-300)
+        with np.errstate(divide="ignore"):  # a share of 0 has the log -inf, which adds nothing
+            both = np.logaddexp(spelled * np.log(10), np.log(n / max(1, model.tokens))) / np.log(10) - np.log10(2)
         rest = ta.per_text(~known, tokens.first)
         ends = pa.array(np.concatenate([[0], np.cumsum(rest)]), pa.int32())
 
@@ -272,7 +273,7 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: bytes) -> DataFrame
     ``training`` has the same columns. Tokens are the words in lower case and one end per text, which is
     all that a null or empty text has. ``n_known`` counts tokens that occur in training texts.
     ``base_score`` sums log10((c + 0.5) / (N + 0.5 * (V + 1))) over the tokens, ``score`` is the log10
-    probability under the mean of word share and spelling. Very rare spellings count as 1e-300.
+    probability under the mean of word share and spelling.
     """
     counts = count_words(training)
     model = fit(training, counts, ranks)
@@ -281,10 +282,14 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: bytes) -> DataFrame
     rare = rows.select("row", F.explode(F.arrays_zip("words", "spelled")).alias("x")).select(
         "row", F.col("x.words").alias("word"), F.col("x.spelled").cast("double").alias("spelled"))
     n = F.coalesce(F.col("n"), F.lit(0))
+    share = F.log10(n / max(1, model.tokens))
+    high, low = F.greatest("spelled", share), F.least("spelled", share)
+    # Added as logs: the probability of a long word is too small for a number.
+    both = F.when(n > 0, high + F.log1p(F.pow(F.lit(10.0), low - high)) / np.log(10).item()).otherwise(F.col("spelled"))
     found = rare.join(counts, "word", "left").groupBy("row").agg(
         F.count("n").alias("more_known"),
         F.sum(F.log10((n + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))).alias("more_base"),
-        F.sum(F.log10((F.pow(F.lit(10.0), "spelled") + n / max(1, model.tokens)) / 2 + 1e-300)).alias("more_score"))
+        F.sum(both - np.log10(2).item()).alias("more_score"))
     zero = F.lit(0)
     return rows.join(found, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"),

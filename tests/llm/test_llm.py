@@ -254,6 +254,15 @@ def test_language_model_learns_from_long_texts(spark):
     assert got[200] > got[201] + 5
 
 
+def test_every_part_of_a_long_word_counts(docs, spark):
+    rng = random.Random(8)
+    letters = "".join(rng.choice("abcdefgh") for _ in range(4000))  # made up, like a run of encoded data
+    texts = spark.createDataFrame([(1, letters[:2000]), (2, letters)], "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(
+        texts, docs.select("doc_id", "text"), bpe.rank_file()).collect()}
+    assert got[2] < 1.5 * got[1] < -450
+
+
 def test_language_model_base_score(docs):
     rows = made_up_rows()
     tokens = [[*[w.lower() for w in words(t)], "\n"] for _, t, *_ in rows]
