@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowaudit.llm import (
-    bpe, language_model, mixing, packing, quality, sharding, similarity_join, site_lines, token_totals, toxicity,
-    vector_links,
+    best_fit, bpe, centroids, language_model, mixing, packing, quality, sharding, similarity_join, site_lines,
+    token_totals, toxicity, vector_links, word_ids,
 )
 from flowaudit.llm.storage import stored
 from flowaudit.llm.tables import table
@@ -90,6 +91,26 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def fitted_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in as few sequences of 4096 tokens as best-fit packing finds."""
+    pieces = best_fit.packed(table(spark, root, "documents"), word_ids.tokenizer_file())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id",
+                         "offset", "doc_tokens")
+
+
+def nearest_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every 64-part embedding, with the inertia of its cluster and of all, and its centroid's hash."""
+    found = centroids.clustered(table(spark, root, "embeddings"))
+    rows = stored(found.rows, "nearest-centroids")
+    inertia = {r.cluster: r.inertia for r in rows.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = spark.createDataFrame(
+        [(c, inertia.get(c, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, row)).encode()).hexdigest())
+         for c, row in enumerate(found.centroids.tolist())],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-equal documents that every document belongs to."""
     docs = table(spark, root, "documents").select("doc_id", "text")
