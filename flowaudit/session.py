@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution (coalesce small shuffles, split skewed
@@ -65,3 +67,8 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
         return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="flowaudit-ckpt-"))
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder that does not exist yet, in the checkpoint folder that all executors share."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
