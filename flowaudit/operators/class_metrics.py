@@ -16,7 +16,7 @@ NONE_CLASS = "(none)"
 
 def class_text(col: str):
     """Class text used for matching: surrounding white space trimmed, lower-cased."""
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(F.trim(F.col(col), F.lit(" \t\n\r\x0b\x0c")))
 
 
 def confusion_cells(df: DataFrame, keys: list[str], true_col: str = "y", pred_col: str = "yhat") -> DataFrame:

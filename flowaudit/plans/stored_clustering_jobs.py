@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowaudit.operators.class_metrics import class_text
 from flowaudit.operators import cluster_metrics as cmx
 from flowaudit.operators import density, neighbours
 from flowaudit.sources.tables import read_table
@@ -33,7 +34,7 @@ def _points(spark: SparkSession, root: str) -> DataFrame:
 def labelled(spark: SparkSession, root: str) -> DataFrame:
     """(run_id, method, point_id, flow_id, cluster, k, category, vec) for every labelled point."""
     pts = _points(spark, root).select(
-        "point_id", "run_id", "flow_id", F.lower(F.trim("attack_cat")).alias("category"),
+        "point_id", "run_id", "flow_id", class_text("attack_cat").alias("category"),
         F.col("coords").alias("vec"))
     lab = read_table(spark, root, "cluster_labels").select("point_id", "method", "k", "cluster")
     return lab.join(pts, on="point_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowaudit.operators.class_metrics import class_text
 from flowaudit.operators import cluster_metrics as cmx
 from flowaudit.operators import neighbours
 from flowaudit.sources.tables import read_table
@@ -34,6 +35,6 @@ def variant_deltas(labelled: DataFrame) -> DataFrame:
 def method_variant_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Every clustering score of every stored study and method, with and without the suspect column pair."""
     points = read_table(spark, root, "variant_points").select(
-        "point_id", "study_id", "variant", F.lower(F.trim("attack_cat")).alias("category"), F.col("coords").alias("vec"))
+        "point_id", "study_id", "variant", class_text("attack_cat").alias("category"), F.col("coords").alias("vec"))
     labels = read_table(spark, root, "variant_labels").select("point_id", "method", "cluster")
     return variant_deltas(labels.join(points, "point_id"))
