@@ -114,7 +114,7 @@ def nearest_centroids(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-equal documents that every document belongs to."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    return similarity_join.similarity_classes(docs).select("doc_id", "n_shingles", "component_id")
+    return similarity_join.similarity_classes(docs, from_files=True).select("doc_id", "n_shingles", "component_id")
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:

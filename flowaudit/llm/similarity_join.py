@@ -141,9 +141,9 @@ def _sifted(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     return known.where(differ * (100 + percent) <= total * (100 - percent)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The member pairs (a, b) whose texts are similar; ``pairs`` is a stored table."""
-    texts = rows.select("row", "doc.text")
+    texts = documents.select("row", "doc.text")
     both = (pairs.join(likely_among(texts, "row", pairs.select("a")).toDF("a", "text_a"), "a")
             .join(likely_among(texts, "row", pairs.select("b")).toDF("b", "text_b"), "b"))
     return stored(both.where(similar(F.col("text_a"), F.col("text_b"), size, percent)).select("a", "b"), "join-links")
@@ -198,33 +198,44 @@ def _candidates(shared: DataFrame, members: DataFrame, groups: DataFrame, classe
             .distinct())
 
 
-def similarity_classes(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
+def similarity_classes(docs: DataFrame, size: int = SIZE, percent: int = PERCENT, from_files: bool = False) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``, which has doc_id and text.
 
     Texts are linked when 100 * shared shingles >= percent * shingles in either. ``component_id`` is the
     smallest doc_id that links reach. Null texts and texts without words have no shingles and stand
     alone. Rows of equal id are rows of their own; null ids are allowed. An empty table stays empty.
+
+    ``from_files`` says that ``docs`` is a plain read of Parquet files. They are then read again where texts are
+    compared, and not stored a second time.
     """
-    return _classes(_signed(docs, size, percent), size, percent).select("doc_id", "n_shingles", "component_id")
+    documents = numbered_documents(docs, from_files)
+    return _classes(documents, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
-def one_per_class(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
+def one_per_class(docs: DataFrame, size: int = SIZE, percent: int = PERCENT, from_files: bool = False) -> DataFrame:
     """One document of each similarity class, the one with the smallest doc_id, with its own columns."""
-    rows = _signed(docs, size, percent)
-    return rows.join(_classes(rows, size, percent).where("first").select("row"), "row", "left_semi").select("doc.*")
-
-
-def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The stored documents, numbered, with their signatures."""
-    levels = frequency_levels(docs, size)
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"),
-                              signatures(F.col("text"), levels, size, percent).alias("s"))
-                  .select("row", "doc", "s.*", F.xxhash64("s.prefix").alias("p1"),
+    documents = numbered_documents(docs, from_files)
+    first = _classes(documents, size, percent).where("first").select("row")
+    return documents.join(first, "row", "left_semi").select("doc.*")
+
+
+def numbered_documents(docs: DataFrame, from_files: bool) -> DataFrame:
+    """(row, doc): each document with a number that it also has in every later read."""
+    doc = F.struct(*docs.columns).alias("doc")
+    if not from_files:
+        return stored(docs.select(F.monotonically_increasing_id().alias("row"), doc), "join-documents")
+    placed = docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"), doc)
+    files = sorted(r.file for r in placed.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], "file string, first long")
+    return placed.join(F.broadcast(numbers), "file").select((F.col("first") + F.col("place")).alias("row"), "doc")
+
+
+def _classes(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """(row, doc_id, n_shingles, component_id, first) of numbered documents; ``first`` marks one row per class."""
+    levels = frequency_levels(documents.select("doc.text"), size)
+    rows = stored(documents.select("row", "doc.doc_id", signatures(F.col("doc.text"), levels, size, percent).alias("s"))
+                  .select("row", "doc_id", "s.*", F.xxhash64("s.prefix").alias("p1"),
                           F.xxhash64(F.lit(1), "s.prefix").alias("p2")), "join-rows")
-
-
-def _classes(rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """(row, doc_id, n_shingles, component_id, first) of signed rows; ``first`` marks one row per class."""
     # Prefixes are long, so nodes and groups are found by the hashes and only a group's own prefix is fetched.
     nodes = stored(rows.where("n > 0").groupBy("n", "h1", "h2", "p1", "p2").agg(F.min("row").alias("id")), "join-nodes")
     heads = stored(nodes.groupBy("n", "p1", "p2").agg(F.min("id").alias("gid")), "join-heads")
@@ -243,15 +254,15 @@ def _classes(rows: DataFrame, size: int, percent: int) -> DataFrame:
     star = _sifted(_sharing(star, percent, most=2), groups, percent)
     tried = stored(star.join(members.withColumnRenamed("gid", "b"), "b").select("a", F.col("id").alias("b"))
                    .union(members.where("id != gid").select(F.col("gid").alias("a"), F.col("id").alias("b"))), "join-tried")
-    links = _verified(tried, rows, size, percent)
+    links = _verified(tried, documents, size, percent)
     rest = _candidates(shared, members, groups, components(links), percent)
     rest = stored(rest.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"],
                             "left_anti"), "join-rest")
-    classes = components(links.union(_verified(rest, rows, size, percent)))
+    classes = components(links.union(_verified(rest, documents, size, percent)))
 
     node_class = stored(nodes.select("n", "h1", "h2", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
                         .select("n", "h1", "h2", F.coalesce("component", "id").alias("class")), "join-classes")
-    placed = stored(rows.select("row", "doc.doc_id", "n", "h1", "h2").join(node_class, ["n", "h1", "h2"], "left")
+    placed = stored(rows.select("row", "doc_id", "n", "h1", "h2").join(node_class, ["n", "h1", "h2"], "left")
                     .select("row", "doc_id", "n", F.coalesce("class", "row").alias("class")), "join-result")
     smallest = placed.groupBy("class").agg(F.min("doc_id").alias("component_id"),
                                            F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("kept"))
