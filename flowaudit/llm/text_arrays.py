@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 BLANKS = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 19
-_SLICE = 1 << 22
+_SLICE = 1 << 20
 
 
 class TextBytes(NamedTuple):
@@ -56,7 +56,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> TextBytes:
 
 
 def in_slices(compute: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
-    """Apply ``compute`` to runs of rows with a few megabytes of text each, which bounds its memory."""
+    """Apply ``compute`` to runs of rows with about a megabyte of text each, which bounds its memory."""
     if not len(columns[0]):
         return compute(*columns)
     ends = np.cumsum(sum(np.diff(text_bytes(c).bounds) for c in columns))
