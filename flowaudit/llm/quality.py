@@ -41,6 +41,10 @@ def text_counts(texts: pa.Array) -> pa.Array:
     return ta.in_slices(_text_counts, texts)
 
 
+# Many rules read the counts of a row. Spark repeats a deterministic function for each of them, this one it calls once.
+text_counts = text_counts.asNondeterministic()
+
+
 def _text_counts(texts: pa.Array) -> pa.Array:
     text = ta.text_bytes(texts)
     words, lines = ta.words(text), ta.lines(text)
