@@ -1,9 +1,8 @@
 """Removal of lines that a site repeats over its pages.
 
-A line is boilerplate of its site when more than a given share of the site's pages hold it. Pages of
-equal lines count once, so a page with many copies does not turn into boilerplate. What a site repeats
-is a short list (the share bounds its length), and every page is cleaned against its site's list in
-place: the texts themselves are neither taken apart into rows nor put together again.
+A line is boilerplate of its site when more than a given share of the site's pages hold it. What a site
+repeats is a short list (the share bounds its length), and every page is cleaned against its site's list
+in place: the texts themselves are neither taken apart into rows nor put together again.
 """
 
 from __future__ import annotations
@@ -69,47 +68,62 @@ def _lines(text: Column) -> Column:
 
 
 def repeated_lines(pages: DataFrame, max_share: float | Column = MAX_SHARE, min_pages: int = MIN_PAGES,
-                   key: Callable[[Column], Column] = _key) -> DataFrame:
+                   key: Callable[[Column], Column] = _key, spare_copies: bool = False) -> DataFrame:
     """(site, boilerplate): keys of the lines each site repeats, from pages with site and text.
 
-    ``max_share`` may depend on the column ``line``, which has the line's key.
+    The share of a line is the number of pages that hold it over the number of all pages of the site,
+    blank ones too. With ``spare_copies``, pages of equal lines count once and blank ones not at all, so
+    that a text with many copies doesn't turn into boilerplate. ``max_share`` may depend on the column
+    ``line``, which has the line's key.
     """
     solid = F.filter(_lines(F.col("text")), lambda x: F.trim(x, F.lit(" \t\r\f\v")) != "")
-    held = pages.select("site", F.array_sort(F.array_distinct(F.transform(solid, key))).alias("lines"))
-    unique = stored(held.where(F.size("lines") > 0).distinct(), "site-lines")
-    sites = stored(unique.groupBy("site").agg(F.count(F.lit(1)).alias("pages")), "site-pages")
-    counted = (unique.select("site", F.explode("lines").alias("line")).groupBy("site", "line")
-               .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
+    held = pages.select("site", F.coalesce(F.array_sort(F.array_distinct(F.transform(solid, key))),
+                                           F.array().cast("array<bigint>")).alias("lines"))
+    alike = held.groupBy("site", "lines").agg(F.count(F.lit(1)).alias("weight"))
+    if spare_copies:
+        alike = alike.where(F.size("lines") > 0).withColumn("weight", F.lit(1).cast("long"))
+    alike = stored(alike, "site-lines")
+    sites = stored(alike.groupBy("site").agg(F.sum("weight").alias("pages")), "site-pages")
+    counted = (alike.select("site", "weight", F.explode("lines").alias("line")).groupBy("site", "line")
+               .agg(F.sum("weight").alias("n")).where(F.col("n") >= min_pages))
     common = with_matches(counted, sites, ["site"], "inner").where(F.col("n") > max_share * F.col("pages"))
     return stored(common.groupBy("site").agg(F.collect_list("line").alias("boilerplate")), "site-boilerplate")
 
 
 def clean_lines(pages: DataFrame, max_share: float | Column = MAX_SHARE, min_pages: int = MIN_PAGES,
-                key: Callable[[Column], Column] = _key) -> DataFrame:
+                key: Callable[[Column], Column] = _key, spare_copies: bool = False) -> DataFrame:
     """Replace ``text`` by the text without its site's boilerplate, and count lines and dropped lines.
 
-    ``pages`` has site and text. All pages stay: a null text stays null, and a text that has nothing but
-    boilerplate stays whole, since what remains of it would be empty. Null sites form one site. A line
-    repeated within a page counts once for the site, and goes each time. Other columns pass through.
+    ``pages`` has site and text. All pages stay: a null text stays null, and one that has nothing but
+    boilerplate keeps its blank lines only, or all of its text with ``spare_copies``. Null sites form one
+    site. A line repeated within a page counts once for the site, and goes each time. Other columns pass
+    through, whatever their names; ``n_lines`` and ``n_dropped`` are replaced.
     """
-    found = with_matches(pages, repeated_lines(pages, max_share, min_pages, key), ["site"])
-    known = F.coalesce("boilerplate", F.array().cast("array<bigint>"))
-    rest = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(known, key(x)))
-    split = found.withColumn("_rest", F.when(F.size(known) > 0, rest).otherwise(_lines(F.col("text"))))
-    gone = F.when(F.exists("_rest", lambda x: F.trim(x, F.lit(" \t\r\f\v")) != ""),
-                  F.size(_lines(F.col("text"))) - F.size("_rest")).otherwise(F.lit(0))
-    return (split.withColumn("n_lines", F.when(F.col("text").isNull(), F.lit(0)).otherwise(F.size(_lines(F.col("text")))))
-                 .withColumn("n_dropped", F.coalesce(gone, F.lit(0)))
-                 .withColumn("text", F.when(F.col("n_dropped") > 0, F.array_join("_rest", "\n")).otherwise(F.col("text")))
-                 .drop("_rest", "boilerplate"))
+    rows = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("row"), "site", "text")
+    found = with_matches(rows, repeated_lines(pages, max_share, min_pages, key, spare_copies), ["site"])
+    lines = _lines(F.col("text"))
+    # The site's list may be long; what a page holds of it is short.
+    known = found.withColumn("known", F.coalesce(F.array_intersect("boilerplate", F.transform(lines, key)),
+                                                 F.array().cast("array<bigint>")))
+    split = known.withColumn("rest", F.when(F.size("known") > 0, F.filter(
+        lines, lambda x: ~F.array_contains("known", key(x)))).otherwise(lines))
+    gone = F.coalesce(F.size(lines) - F.size("rest"), F.lit(0))
+    if spare_copies:
+        gone = F.when(F.exists("rest", lambda x: F.trim(x, F.lit(" \t\r\f\v")) != ""), gone).otherwise(F.lit(0))
+    counted = split.withColumn("gone", F.when(F.col("text").isNull(), F.lit(0)).otherwise(gone))
+    text = F.when(F.col("gone") > 0, F.array_join("rest", "\n")).otherwise(F.col("text"))
+    kept = [c for c in pages.columns if c not in ("n_lines", "n_dropped")]
+    return counted.select(
+        *[text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in kept],
+        F.when(F.col("text").isNull(), F.lit(0)).otherwise(F.size(lines)).alias("n_lines"), F.col("gone").alias("n_dropped"))
 
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:
     """``docs`` with cleaned texts and the columns they came with; a document's source is its site.
 
     A source is far larger than a site and has no common layout, so the longer a line is, the smaller is
-    the share of documents that makes it boilerplate.
+    the share of documents that makes it boilerplate. Copies of a whole document are no boilerplate.
     """
     cleaned = clean_lines(docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("site"), "text"),
-                          _source_share(F.col("line")), SOURCE_MIN_PAGES, _sized_key)
+                          _source_share(F.col("line")), SOURCE_MIN_PAGES, _sized_key, spare_copies=True)
     return cleaned.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
