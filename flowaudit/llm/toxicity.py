@@ -1,12 +1,14 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A document is the set of its terms (letter runs in lower case, as 64-bit hashes). Terms that go with
-the toxic label are found by counting over labelled documents. The machine gives each of them a
-weight and a short vector; the product of two vectors is the weight of the two terms occurring
+A document is the set of its terms (letter runs in lower case, as 64-bit hashes). The machine gives each
+term a weight and a short vector; the product of two vectors is the weight of the two terms occurring
 together, so a pair can be toxic where neither term alone is.
 
-The model is fitted on at most ``MAX_LABELLED`` labelled documents, chosen by hash, and on at most
-``MAX_TERMS`` terms, so what reaches the driver is bounded. Every document is scored, in whole.
+Two kinds of terms enter the machine: those that go with the toxic label by themselves, and those of
+pairs that go with what a machine of the first kind leaves unexplained.
+
+The model is fitted on at most ``MAX_LABELLED`` labelled documents, chosen by hash, so what reaches the
+driver is bounded. Every document is scored, in whole.
 """
 
 from __future__ import annotations
@@ -23,15 +25,28 @@ from flowaudit.llm import text_arrays as ta
 from flowaudit.llm.storage import stored
 
 MAX_LABELLED = 30_000
-MAX_TERMS = 4096
 # A term enters the model when at least this many labelled documents hold it ...
 MIN_DOCUMENTS = 5
 # ... and its share of toxic ones departs from the overall share by this many standard errors.
 MIN_DEVIATION = 5.5
+# Pairs are searched for in so many of the labelled documents ...
+PAIR_DOCUMENTS = 8192
+# ... among terms in this share of the toxic or of the other ones. A pair is taken when this many documents
+# hold it, and its toxic ones depart from the expected number by this many standard errors.
+PAIR_SHARE = 0.01
+MIN_PAIR_DOCUMENTS = 20
+MIN_PAIR_DEVIATION = 7.5
 FACTORS = 8
 STEPS = 400
 
 
+class Terms(NamedTuple):
+    """Sorted hashes of terms, and which of them go with the label by themselves."""
+
+    hashes: np.ndarray
+    telling: np.ndarray
+
+
 class Machine(NamedTuple):
     terms: np.ndarray
     bias: float
@@ -53,7 +68,7 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(terms, toxic) of at most ``MAX_LABELLED`` labelled documents.
+    """(terms, toxic, draw) of at most ``MAX_LABELLED`` labelled documents.
 
     The chosen labels have a fixed greatest size (ids and a flag), which is why they are broadcast.
     Rows without a label are left out.
@@ -62,20 +77,59 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                  .select(distinct_terms("text").alias("terms"), "toxic"), "toxicity-sample")
+                  .select(distinct_terms("text").alias("terms"), "toxic", F.xxhash64("doc_id").alias("draw")), "toxicity-sample")
 
 
-def telling_terms(sample: DataFrame) -> np.ndarray:
-    """Sorted hashes of the terms that go with the label, the strongest ``MAX_TERMS`` at most."""
+def candidate_terms(sample: DataFrame) -> Terms:
+    """The terms that go with the label, and those frequent enough to do so in a pair."""
     rows, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if toxic in (0, rows):
-        return np.zeros(0, np.uint64)
+        return Terms(np.zeros(0, np.uint64), np.zeros(0, bool))
     share = toxic / rows
+    far = F.abs(F.col("t") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
+    frequent = (F.col("t") >= PAIR_SHARE * toxic) | (F.col("n") - F.col("t") >= PAIR_SHARE * (rows - toxic))
     found = (sample.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("t")).where(F.col("n") >= MIN_DOCUMENTS)
-             .withColumn("far", F.abs(F.col("t") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share)))
-             .where(F.col("far") >= MIN_DEVIATION).orderBy(F.desc("far"), "term").limit(MAX_TERMS))
-    return np.sort(np.array([r["term"] for r in found.select("term").collect()], np.int64).view(np.uint64))
+             .select("term", (far >= MIN_DEVIATION).alias("telling"), frequent.alias("frequent"))
+             .where("telling or frequent").toArrow())
+    hashes = found["term"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return Terms(hashes[order], found["telling"].to_numpy()[order])
+
+
+def _held(sample: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, place in ``terms``) of every known term that a document holds, and the documents' labels."""
+    known = F.array(*[F.lit(int(t)) for t in terms.view(np.int64)]) if len(terms) else F.array().cast("array<bigint>")
+    rows = sample.select(F.array_intersect("terms", known).alias("terms"), "toxic").toArrow()
+    lists = rows["terms"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    found = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    return np.repeat(np.arange(len(sizes)), sizes), np.searchsorted(terms, found), rows["toxic"].to_numpy().astype(float)
+
+
+def paired_terms(row: np.ndarray, term: np.ndarray, error: np.ndarray, size: int, block: int = 512) -> np.ndarray:
+    """Which of ``size`` terms belong to a pair whose documents' errors add up to more than chance gives.
+
+    Documents of equal terms count once, so that copies don't make a pair.
+    """
+    held = np.zeros((len(error), size), bool)
+    held[row, term] = True
+    _, first = np.unique(np.packbits(held, axis=1), axis=0, return_index=True)
+    held, error = held[first], error[first].astype(np.float32)
+    spread = float((error ** 2).mean()) if len(error) else 0.0
+    found = np.zeros(size, bool)
+    for a in range(0, size, block):
+        left = held[:, a:a + block].astype(np.float32)
+        pull = (left * error[:, None]).T
+        for b in range(a, size, block):
+            right = held[:, b:b + block].astype(np.float32)
+            both = left.T @ right
+            telling = (both >= MIN_PAIR_DOCUMENTS) & (np.abs(pull @ right) >= MIN_PAIR_DEVIATION * np.sqrt(both * spread))
+            if a == b:
+                np.fill_diagonal(telling, False)
+            found[a:a + block] |= telling.any(axis=1)
+            found[b:b + block] |= telling.any(axis=0)
+    return found
 
 
 def _logits(row: np.ndarray, term: np.ndarray, rows: int, m: Machine) -> tuple[np.ndarray, np.ndarray]:
@@ -119,13 +173,19 @@ def fit(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, terms: np.ndarray)
 def train(docs: DataFrame, labels: DataFrame) -> Machine:
     """Fit the machine. Without labels, or with one label only, every score is the labels' share."""
     sample = labelled_sample(docs, labels)
-    terms = telling_terms(sample)
-    known = F.array(*[F.lit(int(t)) for t in terms.view(np.int64)]) if len(terms) else F.array().cast("array<bigint>")
-    rows = sample.select(F.array_intersect("terms", known).alias("terms"), "toxic").collect()
-    sizes = [len(r["terms"]) for r in rows]
-    found = np.array([t for r in rows for t in r["terms"]], np.int64).view(np.uint64)
-    return fit(np.repeat(np.arange(len(rows)), sizes), np.searchsorted(terms, found),
-               np.array([r["toxic"] for r in rows], float), terms)
+    terms = candidate_terms(sample)
+    alone = terms.hashes[terms.telling]
+    machine = fit(*_held(sample, alone), alone)
+    if not len(terms.hashes):
+        return machine
+    row, term, toxic = _held(sample.orderBy("draw").limit(PAIR_DOCUMENTS), terms.hashes)
+    known = terms.telling[term]
+    logits, _ = _logits(row[known], (np.cumsum(terms.telling) - 1)[term[known]], len(toxic), machine)
+    paired = paired_terms(row, term, toxic - _sigmoid(logits), len(terms.hashes)) & ~terms.telling
+    if not paired.any():
+        return machine
+    entered = terms.hashes[terms.telling | paired]
+    return fit(*_held(sample, entered), entered)
 
 
 def score(text: Column, machine: Machine) -> Column:
