@@ -13,7 +13,7 @@ from flowaudit.llm import (
     token_totals, toxicity, vector_links, word_ids,
 )
 from flowaudit.llm.storage import stored
-from flowaudit.llm.tables import table
+from flowaudit.llm.tables import table, with_matches
 from flowaudit.session import require_checkpoint_dir
 
 
@@ -70,18 +70,24 @@ def site_line_cleaning(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens per source and language of the corpus, after documents labelled toxic left it.
+    """Documents and tokens per source and language of the whole corpus, and of its part not labelled toxic.
 
-    The first batch inserts all documents, the second deletes those with the label.
+    The first batch inserts every document with a quick estimate, a token for four bytes of text. The second
+    revises them to the tokenizer's counts, which gives the totals of the corpus. The third deletes documents
+    labelled toxic. Rows without doc_id are left out.
     """
     store = f"{require_checkpoint_dir(spark).rstrip('/')}/token-totals-{uuid.uuid4().hex}"
-    docs = table(spark, root, "documents").select("doc_id", "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"), "text")
-    token_totals.commit(store, 0, docs.withColumn("tokens", token_totals.token_count(F.col("text"), bpe.rank_file())))
-    toxic = table(spark, root, "labels").where("toxic = 1").select(
-        "doc_id", F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("lang"),
-        F.lit("byte_bpe_50k").alias("tokenizer"), F.lit(None).cast("long").alias("tokens"))
-    token_totals.commit(store, 1, toxic)
-    return token_totals.totals(spark, store)
+    name = F.lit("byte_bpe_50k").alias("tokenizer")
+    docs = table(spark, root, "documents").select("doc_id", "source", "lang", name, "text")
+    estimate = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
+    token_totals.commit(store, 0, docs.withColumn("tokens", estimate))
+    token_totals.commit(store, 1, docs.withColumn("tokens", token_totals.token_count(F.col("text"), bpe.rank_file())))
+    none = F.lit(None).cast("string")
+    token_totals.commit(store, 2, table(spark, root, "labels").where("toxic = 1").select(
+        "doc_id", none.alias("source"), none.alias("lang"), name, F.lit(None).cast("long").alias("tokens")))
+    clean = token_totals.totals(spark, store).withColumnsRenamed({"documents": "clean_documents", "tokens": "clean_tokens"})
+    return with_matches(token_totals.totals(spark, store, through=1), clean, list(token_totals.GROUP)).fillna(
+        0, ["clean_documents", "clean_tokens"])
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -57,7 +57,13 @@ def commit(store: str, batch: int, changes: DataFrame) -> None:
      .write.mode("overwrite").parquet(f"{store}/totals/batch={batch}"))
 
 
-def totals(spark: SparkSession, store: str) -> DataFrame:
-    """(source, lang, tokenizer, documents, tokens) after all batches; emptied groups are left out."""
-    return (spark.read.parquet(f"{store}/totals").groupBy(*GROUP)
+def totals(spark: SparkSession, store: str, through: int | None = None) -> DataFrame:
+    """(source, lang, tokenizer, documents, tokens) after batch ``through``, or after all batches.
+
+    Emptied groups are left out.
+    """
+    batches = spark.read.parquet(f"{store}/totals")
+    if through is not None:
+        batches = batches.where(F.col("batch") <= through)
+    return (batches.groupBy(*GROUP)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents > 0"))

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowaudit.llm import (
-    attention_model, bpe, language_model, mixing, packing, quality, sharding, similarity_join, site_lines,
+    attention_model, bpe, jobs, language_model, mixing, packing, quality, sharding, similarity_join, site_lines,
     text_arrays, token_totals, toxicity, vector_links,
 )
 from flowaudit.session import require_checkpoint_dir
@@ -185,13 +185,35 @@ def test_packing_round_trip(docs):
     assert packing.packed(docs.select("doc_id", "text").limit(0), ranks).count() == 0
 
 
-def test_boilerplate_goes_and_pages_stay(spark):
+def test_boilerplate_equals_a_plain_recount(spark):
+    rng = random.Random(12)
+    rows = [(i, rng.choice(["a.example", "b.example", None]), "\n".join(rng.choice(
+        ["menu", " menu ", "notice", "", f"own line {i}", f"line {rng.randint(0, 30)}"]) for _ in range(4))) for i in range(300)]
+    rows += [(400 + i, "a.example", "notice") for i in range(40)] + [(500, "c.example", "menu\nx"), (501, None, None), (502, "a.example", "")]
+    pages = spark.createDataFrame([(*r, 1, 2, 3, 4) for r in rows],
+                                  "page_id int, site string, text string, rest int, known int, boilerplate int, lines int")
+    cleaned = site_lines.clean_lines(pages)
+    assert cleaned.columns == [*pages.columns, "n_lines", "n_dropped"]
+    totals, holders = Counter(r[1] for r in rows), Counter()
+    for _, site, text in rows:
+        holders.update({(site, x.strip()) for x in (text or "").split("\n") if x.strip()})
+    expected = {}
+    for i, site, text in rows:
+        lines = [] if text is None else text.split("\n")
+        left = [x for x in lines if holders[site, x.strip()] < 5 or holders[site, x.strip()] <= 0.1 * totals[site]]
+        expected[i] = (None if text is None else "\n".join(left), len(lines), len(lines) - len(left), 1, 2, 3, 4)
+    assert {r.page_id: (r.text, r.n_lines, r.n_dropped, r.rest, r.known, r.boilerplate, r.lines)
+            for r in cleaned.collect()} == expected
+    assert site_lines.clean_lines(pages.limit(0)).count() == 0
+
+
+def test_copies_are_spared_and_pages_stay(spark):
     rows = [(i, "a.example", f"menu\nown line {i}\n\nmenu") for i in range(20)]
-    rows += [(20 + i, "a.example", "menu") for i in range(3)] + [(30, "b.example", "menu\nx"), (31, None, None), (32, "a.example", "")]
-    got = {r.page_id: r for r in site_lines.clean_lines(spark.createDataFrame(rows, "page_id int, site string, text string")).collect()}
-    assert len(got) == len(rows)
+    rows += [(20 + i, "a.example", "menu") for i in range(3)] + [(30 + i, "a.example", "one text\nin copies") for i in range(30)]
+    got = {r.page_id: r for r in site_lines.clean_lines(
+        spark.createDataFrame(rows, "page_id int, site string, text string"), spare_copies=True).collect()}
     assert got[3].text == "own line 3\n" and got[3].n_dropped == 2
-    assert got[20].text == "menu" and got[30].text == "menu\nx" and got[31].text is None and got[32].text == ""
+    assert got[20].text == "menu" and got[35].text == "one text\nin copies"
 
 
 def test_long_passage_of_a_large_source_goes_and_everyday_lines_stay(spark):
@@ -214,6 +236,42 @@ def test_token_totals_survive_repeated_commits(spark):
     assert {tuple(r) for r in token_totals.totals(spark, store).collect()} == {("b", "en", "t", 2, 19), ("a", "en", "t", 1, 1)}
 
 
+def test_corpus_totals_equal_a_recount(docs, spark):
+    root = f"{require_checkpoint_dir(spark)}/token-totals-tables"
+    known = docs.where("doc_id is not null and doc_id <> 305")
+    known.write.mode("overwrite").parquet(f"{root}/documents.parquet")
+    spark.createDataFrame([(1, 1), (2, 0), (300, 1), (999, 1)], "doc_id bigint, toxic int").write.mode(
+        "overwrite").parquet(f"{root}/labels.parquet")
+    expected = defaultdict(lambda: [0, 0, 0, 0])
+    for r in known.collect():
+        tokens = len(bpe.encode(r.text, bpe.rank_file()))
+        for at in (0, 2) if r.doc_id not in (1, 300) else (0,):
+            expected[r.source, r.lang][at] += 1
+            expected[r.source, r.lang][at + 1] += tokens
+    got = {(r.source, r.lang): [r.documents, r.tokens, r.clean_documents, r.clean_tokens]
+           for r in jobs.corpus_token_totals(spark, root).collect()}
+    assert got == dict(expected)
+
+
+def test_toxic_pair_of_neutral_terms_is_found(spark):
+    rng = random.Random(3)
+    rows, labels = [], []
+    for i in range(4000):  # made-up texts, toxic when exactly one of two words stands in them
+        one, two = rng.random() < 0.5, rng.random() < 0.5
+        rows.append((i, " ".join([sentence(rng, 12), "amber" * one, "violet" * two])))
+        labels.append((i, int(one != two)))
+    rows += [(9000, None), (9001, ""), (9002, "amber " * 300_000), (9002, "amber " * 300_000), (None, "amber violet")]
+    docs, marks = (spark.createDataFrame(rows, "doc_id bigint, text string"),
+                   spark.createDataFrame(labels + [(9000, None), (None, 1)], "doc_id bigint, toxic int"))
+    machine = toxicity.train(docs, marks.where("doc_id is null or doc_id % 4 <> 2"))
+    got = {r.doc_id: r.p for r in docs.select("doc_id", toxicity.score(F.col("text"), machine).alias("p")).collect()}
+    held_out = [(got[i], toxic) for i, toxic in labels if i % 4 == 2]
+    assert sum((p > 0.5) == (toxic == 1) for p, toxic in held_out) > 0.98 * len(held_out)
+    assert got[9000] == got[9001] < 0.5 < got[9002] and got[None] < 0.5
+    nothing = toxicity.train(docs.limit(0), marks.limit(0))
+    assert docs.limit(0).select(toxicity.score(F.col("text"), nothing)).count() == 0
+
+
 def test_machine_learns_a_pair_that_no_single_term_gives():
     rng = np.random.default_rng(1)
     present = rng.random((4000, 3)) < 0.5
