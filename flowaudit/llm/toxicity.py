@@ -99,12 +99,21 @@ def candidate_terms(sample: DataFrame) -> Terms:
 
 def _held(sample: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, place in ``terms``) of every known term that a document holds, and the documents' labels."""
-    known = F.array(*[F.lit(int(t)) for t in terms.view(np.int64)]) if len(terms) else F.array().cast("array<bigint>")
-    rows = sample.select(F.array_intersect("terms", known).alias("terms"), "toxic").toArrow()
-    lists = rows["terms"].combine_chunks()
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def places(lists: pa.Array) -> pa.Array:
+        hashes = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        at = np.searchsorted(terms, hashes)
+        known = np.append(terms, 0)[at] == hashes
+        known &= at < len(terms)
+        ends = np.append(0, np.cumsum(known))[np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at[known], pa.int32()))
+
+    rows = sample.select(places("terms").alias("places"), "toxic").toArrow()
+    lists = rows["places"].combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-    found = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    return np.repeat(np.arange(len(sizes)), sizes), np.searchsorted(terms, found), rows["toxic"].to_numpy().astype(float)
+    return (np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy(zero_copy_only=False),
+            rows["toxic"].to_numpy().astype(float))
 
 
 def paired_terms(row: np.ndarray, term: np.ndarray, error: np.ndarray, size: int, block: int = 512) -> np.ndarray:
