@@ -1,10 +1,11 @@
 """Publishing a run: tables, metrics, notes, a sidecar, and the manifest written last.
 
-A run folder is complete only when ``manifest.json`` exists: every declared artifact is written
-first (each one by Spark's committer, which leaves ``_SUCCESS``), the manifest goes last. Tables
-are written sorted by their key plus a full-row tie-break so a rerun on the same input gives the
-same bytes. Metric values keep numbers and text apart; non-finite numbers become the text
-``inf``, ``-inf`` or ``nan``.
+A run folder is complete only when ``manifest.json`` exists: every declared artifact is written first
+(each one by Spark's committer, which leaves ``_SUCCESS``), the manifest goes last and appears whole, by
+a rename. All files go through Spark's file systems, so a run can be published to any store that Spark
+writes to. A folder is written once: publishing again needs a new one. Tables are sorted by their key and
+then by all other columns, so the same input gives the same lines. Metric values keep numbers and text
+apart; non-finite numbers become the text ``inf``, ``-inf`` or ``nan``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import re
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,11 +86,11 @@ class RunWriter:
 
     def table(self, name: str, df: DataFrame, sort_by: list[str] | None = None, title: str = "",
               description: str = "") -> str:
-        """Write one CSV table (single file, header, doubles with 6 decimals), sorted stably."""
+        """Write one CSV table (a folder of files with headers, doubles with 6 decimals), sorted stably."""
         self._check_name(name, [t["name"] for t in self.tables], "table")
         keys = list(sort_by or []) + [c for c in df.columns if c not in (sort_by or [])]
         path = f"tables/{name}"
-        (format_doubles(df.orderBy(*keys)).coalesce(1).write.mode("overwrite")
+        (format_doubles(df.orderBy(*keys)).write
             .option("header", True).option("lineSep", "\n").csv(f"{self.folder}/{path}"))
         self.tables.append({"name": name, "path": path, "title": title or name.replace("_", " ").capitalize(),
                             "type": "table", "description": description})
@@ -121,29 +122,45 @@ class RunWriter:
             "notes": self.notes,
         }
 
-    def close(self, spark) -> dict:
+    def close(self, spark: SparkSession) -> dict:
         """Write metrics, notes and the sidecar, check every declared artifact, then the manifest."""
+        if _exists(spark, f"{self.folder}/manifest.json"):
+            raise PublishError(f"{self.folder} already holds a published run")
         mrows = [(m["name"], json.dumps(m["value"]), m["description"]) for m in self.metrics]
-        write_frame(spark.createDataFrame(mrows, "name string, value string, description string")
-                    .coalesce(1), f"{self.folder}/metrics", "json")
+        (spark.createDataFrame(mrows, "name string, value string, description string").coalesce(1)
+         .write.json(f"{self.folder}/metrics"))
         nrows = [(n["id"], n["text"]) for n in self.notes]
-        write_frame(spark.createDataFrame(nrows, "id string, text string").coalesce(1),
-                    f"{self.folder}/notes", "json")
+        spark.createDataFrame(nrows, "id string, text string").coalesce(1).write.json(f"{self.folder}/notes")
         sidecar = {"metrics": {m["name"]: m["value"] for m in self.metrics},
                    "notes": {n["id"]: n["text"] for n in self.notes}}
-        _atomic_text(f"{self.folder}/sidecar.json", json.dumps(sidecar, indent=2, sort_keys=True))
+        _write_text(spark, f"{self.folder}/sidecar.json", json.dumps(sidecar, indent=2, sort_keys=True))
         for t in self.tables + self.figures:
-            if not os.path.exists(f"{self.folder}/{t['path']}"):
+            written = f"{self.folder}/{t['path']}" + ("/_SUCCESS" if t["type"] == "table" else "")
+            if not _exists(spark, written):
                 raise PublishError(f"declared artifact {t['path']} is missing")
         man = self.manifest()
-        _atomic_text(f"{self.folder}/manifest.json", json.dumps(man, indent=2))
+        _write_text(spark, f"{self.folder}/manifest.json", json.dumps(man, indent=2))
         return man
 
 
-def _atomic_text(path: str, text: str) -> None:
-    """Write a small local text file via a temporary name and an atomic rename."""
-    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    tmp = f"{path}.tmp"
-    with open(tmp, "w", encoding="utf-8", newline="\n") as fh:
-        fh.write(text)
-    os.replace(tmp, path)
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as it wants it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    files, where = _file_system(spark, path)
+    return files.exists(where)
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file under a temporary name, then rename it."""
+    files, draft = _file_system(spark, f"{path}.draft")
+    out = files.create(draft, True)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+    if not files.rename(draft, _file_system(spark, path)[1]):
+        raise PublishError(f"{path} could not be written")
