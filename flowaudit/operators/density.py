@@ -1,5 +1,5 @@
-"""Density clustering on Spark: radius choice from the k-distance knee, core points from radius
-pairs, and clusters as connected components of core-core edges.
+"""Density clustering on Spark: radius choice from the k-distance knee, core points from neighbour
+counts, and clusters as connected components of the core points within the radius of each other.
 
 Connected components use min-label propagation with pointer jumping (each round a node takes
 the smallest label among itself and its neighbours, then the label of that label), which
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowaudit.operators import neighbours
 from flowaudit.session import require_checkpoint_dir
 
 
@@ -78,31 +79,26 @@ def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str]) ->
             return lab
 
 
-def dbscan(points: DataFrame, pairs: DataFrame, keys: list[str], min_samples_col: str = "min_samples") -> DataFrame:
-    """Label points from their radius pairs: (keys, id, cluster, is_core).
+def dbscan(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Density clusters of ``points`` (keys, id, vec, radius, min_samples): (keys, id, cluster, is_core).
 
-    ``points`` has (keys, id, min_samples); ``pairs`` has (keys, a, b) for distinct points within
-    the radius, both directions. A point is core when its neighbour count plus itself reaches
-    min_samples; core-core pairs form clusters; a border point joins the neighbouring cluster
-    with the smallest number; everything else is noise (-1). Clusters are numbered 0.. per group
-    in order of their smallest core id.
+    A point is core when at least min_samples points, itself included, lie within the radius. Core points within the
+    radius of each other share a cluster; a border point joins the neighbouring cluster with the smallest number;
+    everything else is noise (-1). Clusters are numbered 0.. per group in order of their smallest core id.
+
+    Pairs within the radius can be far more than points. They are counted and joined to sets where they are found, and
+    never kept.
     """
-    deg = pairs.groupBy(*keys, F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
-    pts = (points.join(deg, on=[*keys, "id"], how="left")
-                 .withColumn("is_core", (F.coalesce("deg", F.lit(0)) + 1) >= F.col(min_samples_col))
-                 .persist())
-    core = pts.where("is_core").select(*keys, "id")
-    cc_edges = (pairs.join(core.withColumnRenamed("id", "a"), on=[*keys, "a"], how="left_semi")
-                     .join(core.withColumnRenamed("id", "b"), on=[*keys, "b"], how="left_semi")
-                     .select(*keys, F.col("a").alias("src"), F.col("b").alias("dst")))
-    comps = connected_components(cc_edges, core.withColumnRenamed("id", "node"), keys)
+    require_checkpoint_dir(points.sparkSession)
+    pts = (points.join(neighbours.count_within(points, keys), [*keys, "id"])
+           .select(*keys, "id", "vec", "radius", (F.col("near") >= F.col("min_samples")).alias("is_core")).checkpoint())
+    core = pts.where("is_core")
+    edges = neighbours.linking_edges(core, keys).checkpoint()
+    both = edges.union(edges.select(*keys, "dst", "src"))
+    comps = connected_components(both, core.select(*keys, F.col("id").alias("node")), keys)
     num = comps.select(*keys, "comp").distinct().withColumn(
         "cluster", (F.dense_rank().over(Window.partitionBy(*keys).orderBy("comp")) - 1).cast("int"))
     core_lab = comps.join(num, on=[*keys, "comp"]).select(*keys, F.col("node").alias("id"), "cluster")
-    border = (pairs.join(core_lab.withColumnRenamed("id", "b"), on=[*keys, "b"])
-                   .groupBy(*keys, F.col("a").alias("id")).agg(F.min("cluster").alias("bcl")))
-    return (pts.join(core_lab, on=[*keys, "id"], how="left").join(border, on=[*keys, "id"], how="left")
-               .select(*keys, "id",
-                       F.when(F.col("is_core"), F.col("cluster"))
-                        .otherwise(F.coalesce("bcl", F.lit(-1))).cast("int").alias("cluster"),
-                       "is_core"))
+    border = neighbours.least_within(pts.where("NOT is_core"), core.join(core_lab, [*keys, "id"]), keys, "cluster")
+    return (pts.select(*keys, "id", "is_core").join(core_lab.union(border), [*keys, "id"], "left")
+            .select(*keys, "id", F.coalesce("cluster", F.lit(-1)).alias("cluster"), "is_core"))

@@ -7,16 +7,18 @@ have no row for it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowaudit.operators.class_metrics import class_text
 from flowaudit.operators import cluster_metrics as cmx
 from flowaudit.operators import density, neighbours
+from flowaudit.session import require_checkpoint_dir
 from flowaudit.sources.tables import read_table
 from flowaudit.spec import FLOW_SPEC
 
@@ -37,7 +39,8 @@ def labelled(spark: SparkSession, root: str) -> DataFrame:
         "point_id", "run_id", "flow_id", class_text("attack_cat").alias("category"),
         F.col("coords").alias("vec"))
     lab = read_table(spark, root, "cluster_labels").select("point_id", "method", "k", "cluster")
-    return lab.join(pts, on="point_id")
+    # Labels are small on disk and large in memory: never sent whole to every executor.
+    return lab.hint("merge").join(pts, on="point_id")
 
 
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -160,13 +163,10 @@ def _kdist(spark: SparkSession, root: str) -> DataFrame:
     In a run with fewer points than min_samples, kdist is the distance to the farthest one.
     """
     p = _run_points(spark, root)
-    runs = p.groupBy("run_id").agg(F.max(F.size("vec")).alias("d"), F.count(F.lit(1)).alias("n"))
-    ms = runs.select("run_id", "n", F.least(F.col("d") * 2, F.lit(50)).cast("int").alias("min_samples"))
-    # The largest min_samples bounds k for the candidate search; each run then takes its own rank.
-    kmax = 50
-    nn = neighbours.top_k(p, p, ["run_id"], kmax, "id", "id", "vec")
-    return (nn.join(ms, on="run_id").where(F.col("rank") == F.least("min_samples", "n"))
-              .select("run_id", F.col("qid").alias("id"), F.col("distance").alias("kdist"), "min_samples"))
+    runs = p.groupBy("run_id").agg(F.max(F.size("vec")).alias("d"))
+    ms = runs.select("run_id", F.least(F.col("d") * 2, F.lit(50)).cast("int").alias("min_samples"))
+    kd = neighbours.kth_distance(p.join(ms, "run_id"), ["run_id"], "min_samples")
+    return kd.join(ms, "run_id").select("run_id", "id", "kdist", "min_samples")
 
 
 def kdistance_eps(spark: SparkSession, root: str) -> DataFrame:
@@ -177,24 +177,23 @@ def kdistance_eps(spark: SparkSession, root: str) -> DataFrame:
         "run_id", F.col("points").cast("bigint"), "min_samples", "eps", "rule")
 
 
-def _eps_pairs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    eps = kdistance_eps(spark, root).persist()
-    p = _run_points(spark, root).join(eps.select("run_id", "eps", "min_samples"), on="run_id")
-    return neighbours.within_radius(p, ["run_id"], "eps", "id", "vec"), p
+def _with_radius(spark: SparkSession, root: str) -> DataFrame:
+    """(run_id, id, vec, radius, min_samples) of every stored point."""
+    require_checkpoint_dir(spark)
+    chosen = kdistance_eps(spark, root).select("run_id", F.col("eps").alias("radius"), "min_samples").checkpoint()
+    return _run_points(spark, root).join(F.broadcast(chosen), "run_id")
 
 
 def eps_neighbour_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every ordered pair of distinct points of a run within the run's radius."""
-    pairs, _ = _eps_pairs(spark, root)
+    pairs = neighbours.within_radius(_with_radius(spark, root), ["run_id"], "radius")
     return pairs.select(F.col("a").alias("point_id"), F.col("b").alias("other_id"), "distance")
 
 
 def dbscan_labels(spark: SparkSession, root: str) -> DataFrame:
     """Density clusters of each stored run at its chosen radius; noise is -1."""
-    pairs, p = _eps_pairs(spark, root)
-    pairs = pairs.persist()
-    out = density.dbscan(p.select("run_id", "id", "min_samples"), pairs, ["run_id"])
-    return out.select(F.col("id").alias("point_id"), "run_id", "cluster", "is_core")
+    return density.dbscan(_with_radius(spark, root), ["run_id"]).select(
+        F.col("id").alias("point_id"), "run_id", "cluster", "is_core")
 
 
 def trustworthiness(spark: SparkSession, root: str) -> DataFrame:
@@ -206,42 +205,36 @@ def trust_score(high: DataFrame, low: DataFrame, keys: list[str], k: int) -> Dat
     """T = 1 - 2/(n k (2n - 3k - 1)) * sum over i, j in U(i) of (r(i, j) - k).
 
     U(i) are the k nearest in the low space that are not among the k nearest in the high space;
-    r(i, j) is j's rank among i's neighbours in the high space (ties by id). The ranks are counted
-    in blocked cells: for each U pair, the points of each reference block closer to i than j.
+    r(i, j) is j's rank among i's neighbours in the high space (ties by id): one more than the points closer to i.
     """
     hi = neighbours.top_k(high, high, keys, k, exclude_self=True)
     lo = neighbours.top_k(low, low, keys, k, exclude_self=True)
     u = lo.join(hi, on=[*keys, "qid", "rid"], how="left_anti").select(*keys, "qid", "rid")
-    target = high.select(*keys, F.col("id").alias("rid"), F.col("vec").alias("tvec"))
-    q = (u.join(target, on=[*keys, "rid"])
-          .join(high.select(*keys, F.col("id").alias("qid"), "vec"), on=[*keys, "qid"])
-          .withColumn("pair_id", F.xxhash64("qid", "rid")))
-    gtypes = {f.name: f.dataType.simpleString() for f in high.schema.fields if f.name in keys}
-    schema = ", ".join([f"{g} {gtypes[g]}" for g in keys] + ["qid bigint", "rid bigint", "closer bigint"])
-    def fn(qdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
-        qv = neighbours._stack(qdf["vec"])
-        tv = neighbours._stack(qdf["tvec"])
-        rv = neighbours._stack(rdf["_rv"])
-        rids = rdf["_rid"].to_numpy(np.int64)
-        qids, tids = qdf["qid"].to_numpy(np.int64), qdf["rid"].to_numpy(np.int64)
-        # distance i -> j with the same arithmetic as i -> m
-        acc = np.zeros(len(qids))
-        for c in range(qv.shape[1]):
-            diff = qv[:, c] - tv[:, c]
-            acc += diff * diff
-        dij = np.sqrt(acc)
-        d = neighbours.distances(qv, rv)
-        closer = ((d < dij[:, None]) | ((d == dij[:, None]) & (rids[None, :] < tids[:, None])))
-        closer &= (rids[None, :] != qids[:, None]) & (rids[None, :] != tids[:, None])
-        res = pd.DataFrame({"qid": qids, "rid": tids, "closer": closer.sum(axis=1).astype(np.int64)})
-        for g in keys:
-            res.insert(0, g, qdf[g].iloc[0])
-        return res[[*keys, "qid", "rid", "closer"]]
-
-    ref = high.select(*keys, F.col("id").alias("_rid"), F.col("vec").alias("_rv"))
-    counts = neighbours.cells(q, ref, keys, fn, schema, "pair_id", "_rid")
-    ranks = counts.groupBy(*keys, "qid", "rid").agg((F.sum("closer") + 1).alias("r"))
-    pen = ranks.groupBy(*keys).agg(F.sum(F.col("r") - k).alias("pen"))
+    target = high.select(*keys, F.col("id").alias("rid"), F.col("vec").alias("target"))
+    pairs = (u.join(target, on=[*keys, "rid"])
+             .join(high.select(*keys, F.col("id").alias("qid"), "vec"), on=[*keys, "qid"])
+             .withColumn("id", F.xxhash64("qid", "rid")))
+
+    def penalty(queries: pa.Table, refs: Iterator[pa.Table]) -> Iterator[dict]:
+        qv, tv = neighbours.matrix(queries["vec"]), neighbours.matrix(queries["target"])
+        qids, tids = queries["qid"].to_numpy(), queries["rid"].to_numpy()
+        reach = neighbours.measured(qv, tv, np.arange(len(qids)), np.arange(len(qids)))
+        closer = 0
+        for batch in refs:
+            rv, rids = neighbours.matrix(batch["vec"]), batch["id"].to_numpy()
+            order = np.argsort(rids)
+            itself = order[np.searchsorted(rids, qids, sorter=order) % len(rids)]
+            for s, squared, error in neighbours.roughly_squared(qv, rv):
+                edge, wide = (reach[s] ** 2)[:, None], 2 * error[:, None]
+                squared[rids[itself[s]] == qids[s], itself[s][rids[itself[s]] == qids[s]]] = np.inf
+                closer += int((squared < edge - wide).sum())
+                i, j = np.nonzero(np.abs(squared - edge) <= wide)
+                d, own, r = neighbours.measured(qv[s], rv, i, j), reach[s][i], rids[j]
+                closer += int(((r != tids[s][i]) & ((d < own) | ((d == own) & (r < tids[s][i])))).sum())
+        yield {"pen": [closer + len(qids) * (1 - k)]}
+
+    pen = neighbours.against_all(pairs, high.select(*keys, "id", "vec"), keys, penalty, "pen bigint")
+    pen = pen.groupBy(*keys).agg(F.sum("pen").alias("pen"))
     n = high.groupBy(*keys).agg(F.count(F.lit(1)).alias("points"))
     denom = F.col("points") * k * (2 * F.col("points") - 3 * k - 1)
     return (n.join(pen, on=keys, how="left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowaudit.operators.class_metrics import class_text
 from flowaudit.operators import cluster_metrics as cmx
 from flowaudit.operators import neighbours
+from flowaudit.session import require_checkpoint_dir
 from flowaudit.sources.tables import read_table
 
 KEYS = ["study_id", "variant", "method"]
@@ -32,9 +33,19 @@ def variant_deltas(labelled: DataFrame) -> DataFrame:
             .withColumn("delta", F.col("without_ttl") - F.col("with_ttl")))
 
 
-def method_variant_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Every clustering score of every stored study and method, with and without the suspect column pair."""
+def labelled_points(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored label of every study with its point.
+
+    Labels take so little room on disk that Spark would send them all to every executor by way of the driver, where
+    they are many times as large; so the join is by sorting.
+    """
     points = read_table(spark, root, "variant_points").select(
         "point_id", "study_id", "variant", class_text("attack_cat").alias("category"), F.col("coords").alias("vec"))
     labels = read_table(spark, root, "variant_labels").select("point_id", "method", "cluster")
-    return variant_deltas(labels.join(points, "point_id"))
+    return labels.hint("merge").join(points, "point_id")
+
+
+def method_variant_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Every clustering score of every stored study and method, with and without the suspect column pair."""
+    require_checkpoint_dir(spark)
+    return variant_deltas(labelled_points(spark, root).checkpoint())

@@ -97,3 +97,27 @@ def test_knee_rules(spark):
     assert (r["flat"].eps, r["flat"].rule) == (2.0, "degenerate_flat_curve")
     assert (r["zero"].eps, r["zero"].rule) == (3.0, "degenerate_zero_knee")
     assert (r["none"].eps, r["none"].rule) == (0.0, "no_positive_distance")
+
+
+def test_linking_edges_stay_fewer_than_pairs_and_connect_the_same(spark):
+    # made-up points: two dense lines of 150 points each, far apart; small blocks, so that sets cross them
+    rows = [(g, i + 1000 * part, [i * 0.1 + 500.0 * part], 3.0, 4)
+            for g in ("a", "b") for part in (0, 1) for i in range(150)]
+    points = spark.createDataFrame(rows, "grp string, id bigint, vec array<double>, radius double, min_samples int")
+    edges = neighbours.linking_edges(points, ["grp"], block_size=100)
+    assert edges.count() < 4 * len(rows) < neighbours.within_radius(points, ["grp"], "radius").count()
+    found = density.dbscan(points, ["grp"]).collect()
+    assert {(r.grp, r.id >= 1000, r.cluster) for r in found} == {
+        (g, far, int(far)) for g in ("a", "b") for far in (False, True)}
+
+
+def test_neighbours_are_exact_far_from_the_origin(spark):
+    # made-up points whose squared norms are 1e12 times their squared distances
+    rng = np.random.default_rng(1)
+    x = 1e6 + rng.integers(0, 4, (60, 3)).astype(float)
+    df = spark.createDataFrame([("g", i, v.tolist(), 1.0) for i, v in enumerate(x)],
+                               "grp string, id bigint, vec array<double>, radius double")
+    d = neighbours.distances(x, x)
+    got = neighbours.top_k(df, df, ["grp"], 5, block_size=20).orderBy("qid", "rank").collect()
+    assert [r.rid for r in got] == np.argsort(d, axis=1, kind="stable")[:, :5].ravel().tolist()
+    assert neighbours.within_radius(df, ["grp"], "radius", block_size=20).count() == (d <= 1).sum() - len(x)

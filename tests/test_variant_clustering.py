@@ -52,3 +52,8 @@ def test_all_noise_labellings_and_small_runs_keep_their_rows(spark, tmp_path):
     assert [(r.run_id, r.points, r.min_samples) for r in eps] == [("tiny", 5, 16)]
     labels = stored_clustering_jobs.dbscan_labels(spark, root).collect()
     assert sorted((r.point_id, r.cluster, r.is_core) for r in labels) == [(i, -1, False) for i in range(5)]
+
+
+def test_labels_are_not_sent_whole_to_every_executor(spark, sf0001):
+    plan = jobs.labelled_points(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
