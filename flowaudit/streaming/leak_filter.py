@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowaudit.operators.cleaning import normalized_train, null_safe_condition
 from flowaudit.spec import FLOW_SPEC, TableSpec
+from flowaudit.streaming.landing import landed_stream
 
 
 def spec_schema(spec: TableSpec = FLOW_SPEC) -> str:
@@ -25,10 +26,9 @@ def spec_schema(spec: TableSpec = FLOW_SPEC) -> str:
 
 
 def leak_filter_stream(spark: SparkSession, landing_dir: str, train: DataFrame,
-                       spec: TableSpec = FLOW_SPEC, files_per_trigger: int = 1) -> DataFrame:
+                       spec: TableSpec = FLOW_SPEC, files_per_trigger: int | None = 1) -> DataFrame:
     """Streaming (id, attack_cat) of landed test rows that match no cleaned-train row."""
-    stream = (spark.readStream.schema(spec_schema(spec))
-                   .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
+    stream = landed_stream(spark, landing_dir, spec_schema(spec), files_per_trigger)
     norm = normalized_train(stream, spec)
     key = spec.key("full_row")
     build = train.select(*key).distinct()
@@ -37,8 +37,12 @@ def leak_filter_stream(spark: SparkSession, landing_dir: str, train: DataFrame,
 
 
 def run_leak_filter(spark: SparkSession, landing_dir: str, train: DataFrame, sink_dir: str,
-                    checkpoint_dir: str, spec: TableSpec = FLOW_SPEC, files_per_trigger: int = 1) -> None:
-    """Process every file landed so far and stop; a later call resumes from the checkpoint."""
+                    checkpoint_dir: str, spec: TableSpec = FLOW_SPEC, files_per_trigger: int | None = 1) -> None:
+    """Process every file landed so far and stop; a later call resumes from the checkpoint.
+
+    Each batch is joined with the whole training table, so many small batches cost far more than a large one. Without
+    ``files_per_trigger`` all files landed since the last call are one batch.
+    """
     query = (leak_filter_stream(spark, landing_dir, train, spec, files_per_trigger)
              .writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir)

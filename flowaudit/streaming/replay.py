@@ -1,7 +1,8 @@
 """Replay of stored tables through the streams.
 
 A stored table is written into a landing folder in several appends, in arrival order, and the stream runs
-twice over it: after half of them and after the rest. The second run starts from the first one's checkpoint.
+twice over it: after half of them and after the rest. The second run starts from the first one's checkpoint. Each run
+takes what has landed as one batch, so the number of batches does not grow with the number of files.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ def stream_leak_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     train = load_clean(spark, sf_dir, "full_row").train
     for half in (range(0, PARTS // 2), range(PARTS // 2, PARTS)):
         land(test, f"{base}/landing", half)
-        run_leak_filter(spark, f"{base}/landing", train, f"{base}/sink", f"{base}/checkpoint")
+        run_leak_filter(spark, f"{base}/landing", train, f"{base}/sink", f"{base}/checkpoint",
+                        files_per_trigger=None)
     return spark.read.parquet(f"{base}/sink")
 
 
