@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from flowaudit.sources import csv_lines as cl
 from flowaudit.spec import TableSpec
+from flowaudit.streaming.landing import landed_stream
 
 SALTS = 16
 LINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, line string"
@@ -90,10 +91,12 @@ def _writer(out_dir: str, spec: TableSpec):
 
 
 def run_csv_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                   spec: TableSpec, files_per_trigger: int = 1, salts: int = SALTS) -> None:
-    """Ingest every file of lines landed so far and stop; a later call resumes from the checkpoint."""
-    lines = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-                  .parquet(landing_dir))
+                   spec: TableSpec, files_per_trigger: int | None = 1, salts: int = SALTS) -> None:
+    """Ingest every file of lines landed so far and stop; a later call resumes from the checkpoint.
+
+    Without ``files_per_trigger`` all files landed since the last call are one batch.
+    """
+    lines = landed_stream(spark, landing_dir, LINE_SCHEMA, files_per_trigger)
     query = (judged_stream(lines, spec, salts).writeStream.foreachBatch(_writer(out_dir, spec))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()

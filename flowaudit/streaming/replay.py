@@ -52,5 +52,5 @@ def stream_ingest_csv_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     spec = roles_spec(spark, sf_dir)
     for half in (range(0, PARTS // 2), range(PARTS // 2, PARTS)):
         land(lines, f"{base}/landing", half)
-        run_csv_ingest(spark, f"{base}/landing", f"{base}/out", f"{base}/checkpoint", spec)
+        run_csv_ingest(spark, f"{base}/landing", f"{base}/out", f"{base}/checkpoint", spec, files_per_trigger=None)
     return ingested_verdicts(spark, f"{base}/out")

@@ -28,3 +28,14 @@ def test_stream_ingest_equals_batch(spark, name):
     got = sorted(map(tuple, replay.stream_ingest_csv_lines(spark, _root(name)).collect()), key=repr)
     want = ingest_jobs.ingest_flow_csv(spark, _root(name))
     assert got == sorted(map(tuple, want.collect()), key=repr)
+
+
+@pytest.mark.parametrize("name, table", [("stream_leak_filter", "flow_test"), ("stream_ingest_csv_lines", "flow_csv_lines")])
+def test_batches_do_not_grow_with_landed_files(spark, sf0001, tmp_path, monkeypatch, name, table):
+    for other in ("flow_train", "flow_test", "flow_csv_lines", "column_roles"):
+        rows = spark.read.parquet(f"{sf0001}/{other}.parquet")
+        rows.repartition(6 if other == table else 1).write.parquet(f"{tmp_path}/{other}.parquet")
+    monkeypatch.setattr(replay, "new_folder", lambda _, folder: f"{tmp_path}/{folder}")
+    getattr(replay, name)(spark, str(tmp_path))
+    batches = [f for f in os.listdir(f"{tmp_path}/{name}/checkpoint/commits") if f.isdigit()]
+    assert len(batches) == 2  # one for each run
