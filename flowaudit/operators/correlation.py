@@ -5,24 +5,27 @@ one small row per pair per partition) added up in Spark; covariance for VIF is o
 pass. Only a columns x columns matrix ever reaches the driver.
 
 Spearman uses pairwise-complete rows: the ranks of column ``a`` in pair ``(a, b)`` are taken
-over the rows where both are finite. Columns that are finite everywhere (found by one count
-pass) need one rank per value; for each column ``g`` with gaps, the other columns are ranked a
-second time over the rows where ``g`` is finite. Ranks are exact average ranks from the
-distributed running counts, joined back to rows, and correlated with the same pair sums.
+over the rows where both are finite. So each distinct value has one exact average rank among all
+rows, and one among the rows where ``g`` is finite for each column ``g`` with gaps. Every task holds
+the ranks of the most frequent values, which most cells have; only the other cells are joined with
+their ranks. The ranked rows are correlated with the same pair sums.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowaudit.operators.distribution import average_ranks, finite_or_null
+from flowaudit.operators.distribution import finite_or_null, ranks_within
+from flowaudit.session import require_checkpoint_dir
 
 PAIR_SCHEMA = "column_a string, column_b string, rows bigint, pearson double, spearman double"
+# Every task holds at most so many ranks of frequent values.
+FREQUENT_RANKS = 500_000
 
 
 def column_pairs(columns: list[str]) -> list[tuple[str, str]]:
@@ -63,17 +66,29 @@ def _pair_partials(ix: np.ndarray, iy: np.ndarray, shift: np.ndarray, to_matrix)
         lo = np.full((2, p), np.inf)
         hi = np.full((2, p), -np.inf)
         for pdf in batches:
+            if not len(pdf):
+                continue
             mat = to_matrix(pdf) - shift
-            x, y = mat[:, ix], mat[:, iy]
-            ok = ~np.isnan(x) & ~np.isnan(y)
+            known = ~np.isnan(mat)
+            full = known.all(0)
+            gap = ~(full[ix] & full[iy])
+            # Pairs of columns without gaps share sums per column and one product of matrices.
+            cols, place = np.unique(np.concatenate([ix[~gap], iy[~gap]]), return_inverse=True)
+            a, b = np.split(place, 2)
+            m = mat[:, cols]
+            products, sums, least, most = m.T @ m, m.sum(0), m.min(0), m.max(0)
+            squares = products.diagonal()
+            acc[:, ~gap] += np.stack([np.full(len(a), len(m)), sums[a], sums[b], squares[a], squares[b], products[a, b]])
+            lo[:, ~gap] = np.minimum(lo[:, ~gap], [least[a], least[b]])
+            hi[:, ~gap] = np.maximum(hi[:, ~gap], [most[a], most[b]])
+
+            x, y = mat[:, ix[gap]], mat[:, iy[gap]]
+            ok = known[:, ix[gap]] & known[:, iy[gap]]
             x0, y0 = np.where(ok, x, 0.0), np.where(ok, y, 0.0)
-            acc += np.stack([ok.sum(0), x0.sum(0), y0.sum(0), (x0 * x0).sum(0), (y0 * y0).sum(0),
-                             (x0 * y0).sum(0)])
-            if len(mat):
-                lo[0] = np.minimum(lo[0], np.where(ok, x, np.inf).min(0))
-                hi[0] = np.maximum(hi[0], np.where(ok, x, -np.inf).max(0))
-                lo[1] = np.minimum(lo[1], np.where(ok, y, np.inf).min(0))
-                hi[1] = np.maximum(hi[1], np.where(ok, y, -np.inf).max(0))
+            acc[:, gap] += np.stack([ok.sum(0), x0.sum(0), y0.sum(0), (x0 * x0).sum(0), (y0 * y0).sum(0),
+                                     (x0 * y0).sum(0)])
+            lo[:, gap] = np.minimum(lo[:, gap], [np.where(ok, v, np.inf).min(0) for v in (x, y)])
+            hi[:, gap] = np.maximum(hi[:, gap], [np.where(ok, v, -np.inf).max(0) for v in (x, y)])
         yield pd.DataFrame({"pair": np.arange(p, dtype="int32"), "n": acc[0].astype("int64"),
                             "sx": acc[1], "sy": acc[2], "sxx": acc[3], "syy": acc[4], "sxy": acc[5],
                             "minx": lo[0], "maxx": hi[0], "miny": lo[1], "maxy": hi[1]})
@@ -124,34 +139,67 @@ def pearson_table(fin: DataFrame, columns: list[str]) -> DataFrame:
     return _pairs_frame(fin.sparkSession, pairs, res.withColumnRenamed("r", "pearson"), "pearson")
 
 
+def value_ranks(fin: DataFrame, columns: list[str], gaps: list[str]) -> DataFrame:
+    """(place, value, n, ranks): each distinct value of the column at ``place`` and its rows.
+
+    ``ranks`` are its average ranks among all rows and among those where each of ``gaps`` is known.
+    """
+    known = F.array(F.lit(True), *[F.col(g).isNotNull() for g in gaps])
+    cells = F.posexplode(F.array(*columns)).alias("place", "value")
+    counts = (fin.select(known.alias("known"), cells).where(F.col("value").isNotNull()).groupBy("place", "value")
+              .agg(*[F.count_if(F.col("known")[i]).alias(f"n{i}") for i in range(len(gaps) + 1)]).checkpoint())
+    return ranks_within(counts, ["place"], [f"n{i}" for i in range(len(gaps) + 1)]).select(
+        "place", "value", F.col("n0").alias("n"), "ranks").checkpoint()
+
+
 def spearman_table(fin: DataFrame, columns: list[str], row_id: str) -> DataFrame:
     """(column_a, column_b, spearman) over pairwise-complete rows, ties at average rank."""
+    require_checkpoint_dir(fin.sparkSession)
     gaps = columns_with_gaps(fin, columns)
-    ctxs = [""] + gaps
-    width = len(columns)
-    base = fin.unpivot([row_id], columns, "column_name", "value").withColumn("ctx", F.lit(""))
-    parts = [base]
-    for g in gaps:
-        others = [c for c in columns if c != g]
-        parts.append(fin.where(F.col(g).isNotNull())
-                     .unpivot([row_id], others, "column_name", "value").withColumn("ctx", F.lit(g)))
-    long = reduce(DataFrame.unionByName, parts).where(F.col("value").isNotNull())
-    ranks = average_ranks(long, ["ctx", "column_name"])
-    slot = (F.array_position(F.array(*[F.lit(c) for c in ctxs]), F.col("ctx")) - 1) * width + (
-        F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name")) - 1)
-    ranked = long.join(ranks, ["ctx", "column_name", "value"]).select(
-        row_id, slot.cast("int").alias("k"), "rank")
-    per_row = ranked.groupBy(row_id).agg(F.collect_list(F.struct("k", "rank")).alias("e")).select(
-        F.transform("e", lambda s: s["k"]).alias("k"), F.transform("e", lambda s: s["rank"]).alias("r"))
-    total = len(ctxs) * width
+    width, depth = len(columns), len(gaps) + 1
+    ranks = value_ranks(fin, columns, gaps)
+    top = ranks.orderBy(F.desc("n"), "place", "value").limit(FREQUENT_RANKS // depth).toPandas()
+    frequent = []
+    for c in range(width):
+        own = top[top["place"] == c].sort_values("value")
+        frequent.append((own["value"].to_numpy(), np.array(own["ranks"].tolist()).reshape(-1, depth)))
+
+    def looked_up(values: np.ndarray, c: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which values are frequent ones of column ``c``, and their places there."""
+        own = frequent[c][0]
+        if not len(own):
+            return np.zeros(len(values), bool), np.zeros(len(values), int)
+        at = np.minimum(np.searchsorted(own, values), len(own) - 1)
+        return own[at] == values, at
+
+    def rare_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for c, name in enumerate(columns):
+                values = pdf[name].to_numpy(dtype="float64", na_value=np.nan)
+                rare = ~looked_up(values, c)[0] & ~np.isnan(values)
+                if rare.any():
+                    yield pd.DataFrame({row_id: pdf[row_id][rare], "place": c, "value": values[rare]})
+
+    id_type = fin.schema[row_id].dataType.simpleString()
+    cells = fin.mapInPandas(rare_cells, f"`{row_id}` {id_type}, place int, value double")
+    per_row = cells.join(ranks.drop("n"), ["place", "value"]).groupBy(row_id).agg(
+        F.collect_list(F.struct("place", "ranks")).alias("_rare")).select(
+        row_id, F.col("_rare.place").alias("_places"), F.flatten("_rare.ranks").alias("_ranks"))
 
     def to_matrix(pdf: pd.DataFrame) -> np.ndarray:
-        mat = np.full((len(pdf), total), np.nan)
-        if len(pdf):
-            lens = pdf["k"].map(len).to_numpy()
-            rows = np.repeat(np.arange(len(pdf)), lens)
-            mat[rows, np.concatenate(pdf["k"].to_numpy()).astype(int)] = np.concatenate(pdf["r"].to_numpy())
-        return mat
+        mat = np.full((len(pdf), depth, width), np.nan)
+        for c, name in enumerate(columns):
+            found, at = looked_up(pdf[name].to_numpy(dtype="float64", na_value=np.nan), c)
+            mat[found, :, c] = frequent[c][1][at[found]]
+        some = pdf["_places"].notna().to_numpy()
+        if some.any():
+            places = pdf["_places"][some]
+            rows = np.repeat(np.flatnonzero(some), places.map(len))
+            mat[rows, :, np.concatenate(places.to_numpy())] = np.concatenate(
+                pdf["_ranks"][some].to_numpy()).reshape(-1, depth)
+        for i, g in enumerate(gaps):
+            mat[pdf[g].isna().to_numpy(), i + 1] = np.nan
+        return mat.reshape(len(pdf), -1)
 
     gapset = {g: i + 1 for i, g in enumerate(gaps)}
     pos = {c: i for i, c in enumerate(columns)}
@@ -160,8 +208,8 @@ def spearman_table(fin: DataFrame, columns: list[str], row_id: str) -> DataFrame
     iy = [gapset.get(a, 0) * width + pos[b] for a, b in pairs]
     # Mean rank of n values is (n + 1) / 2; shifting by a common centre keeps the sums small.
     n_rows = fin.count()
-    shift = np.full(total, (n_rows + 1) / 2.0)
-    res = pair_correlations(per_row, ix, iy, shift, to_matrix)
+    shift = np.full(depth * width, (n_rows + 1) / 2.0)
+    res = pair_correlations(fin.join(per_row, row_id, "left"), ix, iy, shift, to_matrix)
     return _pairs_frame(fin.sparkSession, pairs, res.drop("rows").withColumnRenamed("r", "spearman"),
                         "spearman")
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from conftest import assert_close_to_sql, assert_matches_sql, duck
@@ -225,6 +226,30 @@ def test_pairwise_correlation_with_gaps(spark):
         assert r.spearman == pytest.approx(np.corrcoef(ranks(vx), ranks(vy))[0, 1], rel=1e-9)
 
 
+def test_spearman_is_the_same_however_few_ranks_every_task_holds(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(200, 3)) * [1, 4, 100], 1)
+    rows = [(i, *map(float, r)) if i % 9 else (i, None, *map(float, r[1:])) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double")
+    complete = pd.DataFrame(rows, columns=["id", "a", "b", "c"])
+    for held in (0, 20, 10_000):
+        monkeypatch.setattr(corr, "FREQUENT_RANKS", held)
+        got = corr.spearman_table(df, ["a", "b", "c"], "id").collect()
+        assert len(got) == 3
+        for r in got:
+            both = complete[[r.column_a, r.column_b]].dropna().rank()
+            assert r.spearman == pytest.approx(np.corrcoef(both.T)[0, 1], rel=1e-9)
+
+
+def test_value_ranks_have_one_row_per_distinct_value(spark):
+    df = spark.createDataFrame([(1.0, None), (1.0, 5.0), (2.0, 5.0), (3.0, None)], "a double, b double")
+    got = {(r.place, r.value): (r.n, r.ranks) for r in corr.value_ranks(df, ["a", "b"], ["b"]).collect()}
+    assert got[0, 1.0] == (2, [1.5, 1.0])
+    assert got[0, 2.0] == (1, [3.0, 2.0])
+    assert got[1, 5.0] == (2, [1.5, 1.5])
+    assert len(got) == 4
+
+
 def test_vif_statuses():
     cov = np.array([[1.0, 0.5, 0.0], [0.5, 1.0, 0.0], [0.0, 0.0, 0.0]])
     out = {c: (v, s) for c, v, s in corr.vif_from_covariance(cov, ["x", "y", "z"])}
