@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowaudit.operators.distribution import finite_or_null, ranks_within
-from flowaudit.session import require_checkpoint_dir
+from flowaudit.session import new_folder, require_checkpoint_dir
 
 PAIR_SCHEMA = "column_a string, column_b string, rows bigint, pearson double, spearman double"
 # Every task holds at most so many ranks of frequent values.
@@ -216,7 +216,10 @@ def spearman_table(fin: DataFrame, columns: list[str], row_id: str) -> DataFrame
 
 def correlation_pairs(df: DataFrame, columns: list[str], row_id: str) -> DataFrame:
     """Pearson and Spearman for every pair (a before b) of ``columns``; non-finite cells skipped."""
-    fin = finite_frame(df, columns, [row_id])
+    # Several passes read these columns, so they are prepared once.
+    folder = new_folder(df.sparkSession, "finite-columns")
+    finite_frame(df, columns, [row_id]).write.parquet(folder)
+    fin = df.sparkSession.read.parquet(folder)
     pear = pearson_table(fin, columns)
     spear = spearman_table(fin, columns, row_id)
     return (pear.join(spear, ["column_a", "column_b"])
