@@ -215,10 +215,13 @@ def spearman_table(fin: DataFrame, columns: list[str], row_id: str) -> DataFrame
 
 
 def correlation_pairs(df: DataFrame, columns: list[str], row_id: str) -> DataFrame:
-    """Pearson and Spearman for every pair (a before b) of ``columns``; non-finite cells skipped."""
+    """Pearson and Spearman for every pair (a before b) of ``columns``; non-finite cells skipped.
+
+    Rows are numbered anew under the name ``row_id``, as ids may repeat.
+    """
     # Several passes read these columns, so they are prepared once.
     folder = new_folder(df.sparkSession, "finite-columns")
-    finite_frame(df, columns, [row_id]).write.parquet(folder)
+    finite_frame(df, columns).withColumn(row_id, F.monotonically_increasing_id()).write.parquet(folder)
     fin = df.sparkSession.read.parquet(folder)
     pear = pearson_table(fin, columns)
     spear = spearman_table(fin, columns, row_id)

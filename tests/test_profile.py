@@ -241,6 +241,16 @@ def test_spearman_is_the_same_however_few_ranks_every_task_holds(spark, monkeypa
             assert r.spearman == pytest.approx(np.corrcoef(both.T)[0, 1], rel=1e-9)
 
 
+def test_correlations_count_every_row_of_an_id(spark, monkeypatch):
+    monkeypatch.setattr(corr, "FREQUENT_RANKS", 4)
+    x = np.random.default_rng(3).normal(size=(40, 2))
+    df = spark.createDataFrame([(i // 2 or None, float(a), float(b)) for i, (a, b) in enumerate(x)],
+                               "id long, a double, b double")
+    got = corr.correlation_pairs(df, ["a", "b"], "id").first()
+    assert got.rows == 40
+    assert got.spearman == pytest.approx(pd.DataFrame(x).rank().corr().iloc[0, 1], rel=1e-9)
+
+
 def test_value_ranks_have_one_row_per_distinct_value(spark):
     df = spark.createDataFrame([(1.0, None), (1.0, 5.0), (2.0, 5.0), (3.0, None)], "a double, b double")
     got = {(r.place, r.value): (r.n, r.ranks) for r in corr.value_ranks(df, ["a", "b"], ["b"]).collect()}
