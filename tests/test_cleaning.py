@@ -62,3 +62,12 @@ def test_service_dash_becomes_none_exactly(spark):
     test = _frame(spark, [_row(9, service="http")])
     res = clean_pair(train, test)
     assert sorted((r.service or "null") for r in res.train.collect()) == [" -", "none", "null"]
+
+
+def test_cleaned_train_is_shared_by_both_comparison_keys(spark, sf0001):
+    full = cj.load_clean(spark, sf0001)
+    other = full.with_key("features_only")
+    own = cj.load_clean(spark, sf0001, "features_only")
+    assert other.train is full.train
+    full.counts()
+    assert other.counts() == own.counts() != full.counts()
