@@ -1,46 +1,59 @@
 """Principal components of a prepared matrix (a column of fixed-width double arrays).
 
-The covariance is built in Spark: one pass for column means, then each partition adds up the
-outer products of its centred rows with NumPy (one row of k*k sums per partition), and Spark
-sums those by cell. Only the k x k matrix, bounded by the design width and not by the rows,
-reaches the driver, where NumPy's symmetric eigensolver gives the components. Projection is
-a JVM-side dot product with the component vectors as literals.
+The covariance is built in one pass: each partition adds up the outer products of its rows around their own mean with
+NumPy, and Spark joins these sums pair by pair. Only the k x k matrix, bounded by the design width and not by the rows,
+reaches the driver, where NumPy's symmetric eigensolver gives the components. Projection is a JVM-side dot product with
+the component vectors as literals.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import add
+from typing import NamedTuple
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def column_means(df: DataFrame, width: int, col: str = "features") -> tuple[int, np.ndarray]:
-    """Row count and per-column mean of the array column."""
-    cells = df.select(F.posexplode(col).alias("i", "x"))
-    sums = {r.i: r.s for r in cells.groupBy("i").agg(F.sum("x").alias("s")).collect()}
-    n = df.count()
-    return n, np.array([sums.get(i, 0.0) / n if n else np.nan for i in range(width)])
+class Moments(NamedTuple):
+    """Number of rows, their mean, and the sum of the outer products of their distances from it."""
+
+    n: int
+    mean: np.ndarray
+    products: np.ndarray
+
+    def joined(self, other: Moments) -> Moments:
+        """Moments of the rows of both."""
+        n = self.n + other.n
+        if not self.n or not other.n:
+            return self if self.n else other
+        apart = other.mean - self.mean
+        return Moments(n, self.mean + apart * (other.n / n),
+                       self.products + other.products + np.outer(apart, apart) * (self.n * other.n / n))
 
 
 def covariance(df: DataFrame, width: int, col: str = "features") -> tuple[int, np.ndarray, np.ndarray]:
     """(rows, means, sample covariance) of the array column."""
-    n, mean = column_means(df, width, col)
+    none = Moments(0, np.full(width, np.nan), np.zeros((width, width)))
 
-    def comoments(batches):
-        acc = np.zeros((width, width))
-        for pdf in batches:
-            if len(pdf):
-                x = np.stack(pdf[col].to_numpy()).astype("float64") - mean
-                acc += x.T @ x
-        yield pd.DataFrame({"m": [acc.ravel()]})
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = none
+        for batch in batches:
+            if len(batch):
+                x = batch[col].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
+                mean = x.mean(0)
+                total = total.joined(Moments(len(x), mean, (x - mean).T @ (x - mean)))
+        yield pa.record_batch([pa.array([total.n]), pa.array([total.mean.tobytes()]),
+                               pa.array([total.products.tobytes()])], ["n", "mean", "products"])
 
-    parts = df.select(col).mapInPandas(comoments, "m array<double>")
-    cells = parts.select(F.posexplode("m").alias("c", "v")).groupBy("c").agg(F.sum("v").alias("v"))
-    flat = np.zeros(width * width)
-    for r in cells.collect():
-        flat[r.c] = r.v
-    return n, mean, flat.reshape(width, width) / max(n - 1, 1)
+    parts = df.select(col).mapInArrow(moments, "n bigint, mean binary, products binary").rdd.map(
+        lambda r: Moments(r.n, np.frombuffer(r.mean), np.frombuffer(r.products).reshape(width, width)))
+    n, mean, products = parts.treeAggregate(none, Moments.joined, Moments.joined)
+    return n, mean, products / max(n - 1, 1)
 
 
 def components(cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +72,5 @@ def components(cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def dot(col: str, weights: np.ndarray, shift: np.ndarray) -> Column:
     """Dot product of the (shifted) array column with constant weights, in the JVM."""
-    w = F.array(*[F.lit(float(x)) for x in weights])
-    s = F.array(*[F.lit(float(x)) for x in shift])
-    prod = F.zip_with(F.zip_with(col, s, lambda x, m: x - m), w, lambda x, y: x * y)
-    return F.aggregate(prod, F.lit(0.0), lambda acc, x: acc + x)
+    return reduce(add, [(F.get(col, F.lit(i)) - float(m)) * float(w) for i, (w, m) in enumerate(zip(weights, shift))],
+                  F.lit(0.0))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from flowaudit.operators import reduction
 from flowaudit.plans import feature_jobs as FJ
 from flowaudit.plans import reduction_jobs as RJ
 
@@ -49,3 +50,18 @@ def test_pca_matches_numpy(spark, root):
         share = [r for r in blocks if r.variant == variant]
         assert math.isclose(sum(r.share for r in share), 1.0, rel_tol=1e-9)
         assert math.isclose(sum(r.variance for r in share), np.trace(cov), rel_tol=1e-9)
+
+
+def test_covariance_reads_rows_once_and_is_exact_far_from_the_origin(spark):
+    x = 1e6 + np.random.default_rng(5).normal(0, 1, (500, 3))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(v.tolist(),) for v in x], "features array<double>").repartition(7)
+    n, mean, cov = reduction.covariance(rows.mapInArrow(counted, rows.schema), 3)
+    assert read.value == n == len(x)
+    assert np.allclose(mean, x.mean(0), rtol=1e-12) and np.allclose(cov, np.cov(x, rowvar=False), atol=1e-8)
