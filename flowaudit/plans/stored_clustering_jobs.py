@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flowaudit.operators.class_metrics import class_text
 from flowaudit.operators import cluster_metrics as cmx
 from flowaudit.operators import density, neighbours
-from flowaudit.session import require_checkpoint_dir
+from flowaudit.session import written
 from flowaudit.sources.tables import read_table
 from flowaudit.spec import FLOW_SPEC
 
@@ -171,16 +171,15 @@ def _kdist(spark: SparkSession, root: str) -> DataFrame:
 
 def kdistance_eps(spark: SparkSession, root: str) -> DataFrame:
     """Radius per stored run from the knee of its sorted k-distance curve."""
-    kd = _kdist(spark, root)
-    ms = kd.select("run_id", "min_samples").distinct()
-    return density.knee_eps(kd, ["run_id"]).join(ms, on="run_id").select(
+    # A run has one min_samples, so it can be a key, and the distances are only measured once.
+    return density.knee_eps(_kdist(spark, root), ["run_id", "min_samples"]).select(
         "run_id", F.col("points").cast("bigint"), "min_samples", "eps", "rule")
 
 
 def _with_radius(spark: SparkSession, root: str) -> DataFrame:
     """(run_id, id, vec, radius, min_samples) of every stored point."""
-    require_checkpoint_dir(spark)
-    chosen = kdistance_eps(spark, root).select("run_id", F.col("eps").alias("radius"), "min_samples").checkpoint()
+    chosen = kdistance_eps(spark, root).select("run_id", F.col("eps").alias("radius"), "min_samples")
+    chosen = written(chosen, "cluster-radius")
     return _run_points(spark, root).join(F.broadcast(chosen), "run_id")
 
 

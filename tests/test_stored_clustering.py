@@ -121,3 +121,8 @@ def test_neighbours_are_exact_far_from_the_origin(spark):
     got = neighbours.top_k(df, df, ["grp"], 5, block_size=20).orderBy("qid", "rank").collect()
     assert [r.rid for r in got] == np.argsort(d, axis=1, kind="stable")[:, :5].ravel().tolist()
     assert neighbours.within_radius(df, ["grp"], "radius", block_size=20).count() == (d <= 1).sum() - len(x)
+
+
+def test_kth_distances_are_measured_once(spark, sf0001):
+    plan = sc.kdistance_eps(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInArrow") == 1
