@@ -4,7 +4,7 @@ counts, and clusters as connected components of the core points within the radiu
 Connected components use min-label propagation with pointer jumping (each round a node takes
 the smallest label among itself and its neighbours, then the label of that label), which
 converges in a number of rounds logarithmic in the component diameter in practice. Lineage is
-cut with a reliable ``checkpoint()`` every round.
+cut every round, as the labels are written to the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowaudit.operators import neighbours
-from flowaudit.session import require_checkpoint_dir
+from flowaudit.session import written
 
 
 def knee_eps(kdist: DataFrame, keys: list[str], value: str = "kdist") -> DataFrame:
@@ -57,10 +57,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str]) ->
     ``edges`` has (keys, src, dst) and should hold both directions; ``nodes`` has (keys, node).
     Rounds go on until one changes no label.
     """
-    spark = edges.sparkSession
-    require_checkpoint_dir(spark)
-    e = edges.select(*keys, "src", "dst").distinct().checkpoint()
-    lab = nodes.select(*keys, "node", F.col("node").alias("comp")).checkpoint()
+    e = written(edges.select(*keys, "src", "dst").distinct(), "component-edges")
+    lab = written(nodes.select(*keys, "node", F.col("node").alias("comp")), "component-labels")
     while True:
         nb = (e.join(lab.select(*keys, F.col("node").alias("dst"), F.col("comp").alias("c")), on=[*keys, "dst"])
                .groupBy(*keys, F.col("src").alias("node")).agg(F.min("c").alias("c")))
@@ -72,7 +70,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str]) ->
                     .select(*keys, "node", F.least("comp", F.coalesce("cc", "comp")).alias("comp"), "old"))
         # The round's labels are written to the checkpoint folder, so every round starts from a
         # short plan and a lost executor recomputes one round at most.
-        jump = jump.checkpoint()
+        jump = written(jump, "component-labels")
         changed = jump.where(F.col("comp") != F.col("old")).limit(1).count()
         lab = jump.drop("old")
         if changed == 0:
@@ -89,11 +87,10 @@ def dbscan(points: DataFrame, keys: list[str]) -> DataFrame:
     Pairs within the radius can be far more than points. They are counted and joined to sets where they are found, and
     never kept.
     """
-    require_checkpoint_dir(points.sparkSession)
-    pts = (points.join(neighbours.count_within(points, keys), [*keys, "id"])
-           .select(*keys, "id", "vec", "radius", (F.col("near") >= F.col("min_samples")).alias("is_core")).checkpoint())
+    pts = written(points.join(neighbours.count_within(points, keys), [*keys, "id"]).select(
+        *keys, "id", "vec", "radius", (F.col("near") >= F.col("min_samples")).alias("is_core")), "density-points")
     core = pts.where("is_core")
-    edges = neighbours.linking_edges(core, keys).checkpoint()
+    edges = written(neighbours.linking_edges(core, keys), "density-edges")
     both = edges.union(edges.select(*keys, "dst", "src"))
     comps = connected_components(both, core.select(*keys, F.col("id").alias("node")), keys)
     num = comps.select(*keys, "comp").distinct().withColumn(
