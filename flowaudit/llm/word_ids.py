@@ -32,7 +32,8 @@ class WordEncoder:
         self.mark = self._encode(MARK)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2")
+        # The fast way leaves out where each token lies in the text.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
 
     def _learn(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
@@ -52,10 +53,20 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [(t or "").encode().split() for t in texts]
-        new = set().union(*split) - self.known.keys()
-        if new:
-            self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = [self._joined(words) for words in split]
+        unsure = [i for i, ids in enumerate(found) if ids is None]
+        if unsure:
+            self._learn(list(set().union(*(split[i] for i in unsure)) - self.known.keys()))
+            for i in unsure:
+                found[i] = self._joined(split[i])
+        return found
+
+    def _joined(self, words: list[bytes]) -> bytes | None:
+        """The ids of all words in a row, or None if one of them is new."""
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            return None
 
 
 @lru_cache(maxsize=1)

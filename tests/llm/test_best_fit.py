@@ -72,3 +72,14 @@ def test_pieces_give_back_the_ids_of_every_text(spark):
         assert [a for a, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
         assert sum(n for _, n in places) <= 64
     assert best_fit.packed(docs.limit(0), word_ids.tokenizer_file(folder)).collect() == []
+
+
+def test_known_words_are_joined_without_learning_and_new_ones_are_learnt():
+    encoder = word_ids.WordEncoder(word_ids.tokenizer_file())
+    plain = Tokenizer.from_buffer(word_ids.tokenizer_file())
+    texts = ["one two  one", None, "two three\x01 \x01", "one"]
+    assert encoder._joined([b"one", b"two"]) is None
+    for _ in range(2):
+        assert encoder.encode(texts) == [np.array(plain.encode(" ".join((t or "").split()), add_special_tokens=False).ids,
+                                                  "<u2").tobytes() for t in texts]
+    assert encoder._joined([b"one", b"two"]) == encoder.encode(["one two"])[0]
